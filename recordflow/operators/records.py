@@ -78,7 +78,7 @@ def valid_records(lines: DataFrame, kind: RecordKind, keep: tuple[str, ...] = ("
         kept = parsed.where("valid")
     elif on_error in ("fail", "fail_fitting"):
         bad = ~F.col("valid") if on_error == "fail" else (F.col("fits") & ~F.col("valid"))
-        message = F.concat(F.lit(f"malformed {kind.name} line {{"), F.col("line_id").cast("string"), F.lit("}: "), F.col("line"))
+        message = F.concat(F.lit(f"malformed {kind.name} line "), F.col("line_id").cast("string"), F.lit(": "), F.col("line"))
         # The check sits in a filter so that it can never be pruned away with an unused column.
         kept = parsed.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True))).where("valid")
     else:
