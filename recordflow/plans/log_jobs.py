@@ -16,6 +16,7 @@ from recordflow.functions.logtime import (
     register_functions,
     unreadable_log_time,
 )
+from recordflow.operators.words import approx_distinct
 from recordflow.plans.common import table, table_path
 from recordflow.sources.warehouse import leading_columns, read_table, register_table
 
@@ -43,6 +44,10 @@ LOG_TIME_NORMALIZE_SQL = f"WITH {NORMALIZED_SQL} SELECT log_id, time_local, time
 
 LOG_TIME_SQL_FUNCTION_SQL = f"WITH {NORMALIZED_SQL} SELECT log_id, time_norm FROM normalized"
 
+LOG_TIME_NORMALIZE_STREAM_SQL = f"""
+WITH {NORMALIZED_SQL} SELECT log_id, remote_addr, request, status, body_bytes, time_norm FROM normalized
+"""
+
 LOG_UNPARSED_TIMES_SQL = f"""
 WITH {NORMALIZED_SQL}
 SELECT log_id, time_local FROM normalized
@@ -133,12 +138,12 @@ def log_bytes_per_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic(_log(spark, data_dir), "status")
 
 
-def approx_distinct_addrs_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.004) -> DataFrame:
+def approx_distinct_addrs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: exact requests and an estimate (within 2%) of distinct client addresses."""
     timed = with_normalized_time(_log(spark, data_dir)).where(F.col("time_norm").isNotNull())
     return timed.groupBy(F.substring("time_norm", 1, 10).alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct("remote_addr", rsd).cast("double").alias("addrs"),
+        approx_distinct("remote_addr").alias("addrs"),
     )
 
 

@@ -89,6 +89,11 @@ SELECT cust_id, order_id, amount, name, address, phone,
 FROM enriched
 """
 
+ORDER_ENRICHMENT_STREAM_SQL = f"""
+WITH {CUSTOMERS_SQL}, {ORDERS_SQL}, {ENRICHED_SQL}
+SELECT line_id, cust_id, order_id, amount, name, address, phone FROM enriched
+"""
+
 ORDER_ENRICHMENT_LEFT_SQL = f"""
 WITH {CUSTOMERS_SQL}, {ORDERS_SQL}, {ENRICHED_SQL}
 SELECT o.line_id, o.order_id, o.cust_id, o.amount, c.name, c.address, c.phone

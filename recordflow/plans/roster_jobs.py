@@ -56,6 +56,11 @@ SELECT city_id, user_id, user_name, city_name,
 FROM users u JOIN current_cities c USING (city_id)
 """
 
+USER_CITY_STREAM_SQL = f"""
+WITH {ROSTER_SQL}
+SELECT line_id, city_id, user_id, user_name, city_name FROM users JOIN current_cities USING (city_id)
+"""
+
 
 def cities(lines: DataFrame) -> DataFrame:
     """Valid city lines: `line_id, city_id, city_name`."""
