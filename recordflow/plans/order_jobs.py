@@ -20,7 +20,7 @@ from recordflow.operators.words import top_k
 from recordflow.plans.common import line_table
 from recordflow.session import new_scratch_dir
 from recordflow.sources.lines import read_line_table
-from recordflow.sources.sinks import as_text, write_text
+from recordflow.sources.sinks import as_text, check_output_is_not_input, write_text
 
 log = logging.getLogger("recordflow")
 
@@ -187,6 +187,7 @@ def order_enrichment_files(
     """
     order_lines = read_line_table(spark, orders_location)
     customer_lines = read_line_table(spark, customers_location)
+    check_output_is_not_input(order_lines, destination, customer_lines)
     if on_error == "drop":
         quarantine(
             {

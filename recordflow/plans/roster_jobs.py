@@ -18,7 +18,7 @@ from recordflow.plans.common import line_table
 from recordflow.plans.order_jobs import quarantine
 from recordflow.session import new_scratch_dir
 from recordflow.sources.lines import read_line_table
-from recordflow.sources.sinks import as_text, write_text
+from recordflow.sources.sinks import as_text, check_output_is_not_input, write_text
 
 ROSTER_SQL = """
 roster_fields AS (
@@ -100,6 +100,7 @@ def user_city_files(spark: SparkSession, source: str, destination: str, rejects:
     and counted. Earlier output at `destination` is replaced. Returns the written rows.
     """
     lines = read_line_table(spark, source)
+    check_output_is_not_input(lines, destination)
     city_flag = R.parse_records(lines, R.CITY).select("line_id", "path", "line", F.col("valid").alias("city_ok"))
     rejected = R.parse_records(city_flag, R.USER).where(~F.col("city_ok") & ~F.col("valid"))
     quarantine({"roster": rejected.select("line_id", "path", "line")}, rejects)

@@ -14,7 +14,7 @@ from recordflow.operators import words as W
 from recordflow.plans.common import line_table
 from recordflow.session import new_scratch_dir
 from recordflow.sources.lines import read_line_files, read_text_lines
-from recordflow.sources.sinks import as_text, write_line_files, write_text
+from recordflow.sources.sinks import as_text, check_output_is_not_input, write_line_files, write_text
 
 # Tokens of every line: trailing spaces removed, then split on each space; a line of only
 # spaces has none, an empty line has the empty word.
@@ -113,7 +113,9 @@ def word_count_files(spark: SparkSession, source: str, destination: str) -> Data
     earlier output at `destination`; a destination holding an input file is refused.
     Returns the written result read back as `word, count`.
     """
-    counts = W.word_count(read_text_lines(spark, source))
+    lines = read_text_lines(spark, source)
+    check_output_is_not_input(lines, destination)
+    counts = W.word_count(lines)
     ordered = counts.orderBy("word")
     write_text(ordered.select(F.concat_ws("\t", "word", as_text("count")).alias("value")), destination, mode="overwrite")
     back = spark.read.text(destination)

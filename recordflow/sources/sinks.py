@@ -21,10 +21,15 @@ def _split_uri(uri: str) -> tuple[str, str, str]:
     return scheme, parsed.netloc, path.rstrip("/") or "/"
 
 
-def check_output_is_not_input(df: DataFrame, destination: str) -> None:
-    """Raise ValueError when `destination` holds one of the input files of `df`."""
+def check_output_is_not_input(df: DataFrame, destination: str, *more: DataFrame) -> None:
+    """Raise ValueError when `destination` holds one of the input files of `df` (or of `more`).
+
+    Call it with the job's source DataFrames before any checkpoint: a checkpointed
+    DataFrame no longer lists the files it came from.
+    """
     d_scheme, d_host, d_path = _split_uri(destination)
-    for f in df.inputFiles():
+    files = [f for frame in (df, *more) for f in frame.inputFiles()]
+    for f in files:
         scheme, host, path = _split_uri(f)
         if (scheme, host) == (d_scheme, d_host) and (path == d_path or path.startswith(d_path + "/")):
             raise ValueError(f"output folder {destination} holds input file {f}")

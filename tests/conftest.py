@@ -38,3 +38,26 @@ def spark(tmp_path_factory):
 def tables(request) -> str:
     """A folder of tables: the sf0.01 set and the small set with nulls and repeated rows."""
     return data_dir(request.param)
+
+
+def make_lines(spark, lines: list[str], path: str = "f.txt"):
+    """A line table (line_id, path, line) from the given lines, numbered from 1."""
+    rows = [(i + 1, path, text) for i, text in enumerate(lines)]
+    return spark.createDataFrame(rows, "line_id BIGINT, path STRING, line STRING")
+
+
+def write_table(df, folder, name: str) -> str:
+    """Store `df` as `<folder>/<name>.parquet` and return that location."""
+    location = os.path.join(str(folder), f"{name}.parquet")
+    df.write.parquet(location)
+    return location
+
+
+def read_parts_in_order(folder) -> list[str]:
+    """All lines of the part files under `folder`, files taken in name order."""
+    out = []
+    for name in sorted(os.listdir(folder)):
+        if name.startswith("part-"):
+            with open(os.path.join(folder, name), encoding="utf-8", newline="") as fh:
+                out.extend(fh.read().split("\n")[:-1])
+    return out
