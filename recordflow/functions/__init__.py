@@ -9,8 +9,9 @@ from recordflow.functions.fields import (
     tokens,
 )
 from recordflow.functions.logtime import (
-    unreadable_log_time,
     LOG_TIME_FUNCTION,
+    unreadable_log_time,
+    with_log_time,
     normalize_log_time,
     register_functions,
 )
@@ -26,4 +27,5 @@ __all__ = [
     "register_functions",
     "LOG_TIME_FUNCTION",
     "unreadable_log_time",
+    "with_log_time",
 ]

@@ -15,6 +15,7 @@ from recordflow.functions.logtime import (
     normalize_log_time,
     register_functions,
     unreadable_log_time,
+    with_log_time,
 )
 from recordflow.operators.words import approx_distinct
 from recordflow.plans.common import table, table_path
@@ -76,14 +77,15 @@ STUDENT_LEADING_COLUMNS_SQL = "SELECT CAST(id AS VARCHAR) AS col1, name AS col2
 
 def with_normalized_time(log: DataFrame) -> DataFrame:
     """The log with `time_norm`, its normalised `time_local` (null where unreadable)."""
-    return log.withColumn("time_norm", normalize_log_time("time_local"))
+    return with_log_time(log, "time_local", "time_norm")
 
 
-def traffic(df: DataFrame, *keys) -> DataFrame:
+def traffic(df: DataFrame, key, *extra: F.Column) -> DataFrame:
     """Requests and bytes served per key (bytes ignore nulls and are 0 when all are null)."""
-    return df.groupBy(*keys).agg(
+    return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("requests"),
         F.coalesce(F.sum("body_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+        *extra,
     )
 
 
@@ -93,9 +95,14 @@ def hour_of(time_norm: str = "time_norm") -> F.Column:
 
 
 def requests_per_hour(log: DataFrame) -> DataFrame:
-    """Requests and bytes per clock hour of the normalised time; unreadable times left out."""
-    timed = with_normalized_time(log).where(F.col("time_norm").isNotNull())
-    return traffic(timed, hour_of().alias("hour"))
+    """Requests and bytes per clock hour of the normalised time; unreadable times left out.
+
+    Unreadable times form one group that is dropped after the aggregation by its count of
+    readable times; a filter on the hour itself would be pushed below the aggregation and
+    repeat the normalisation for every row.
+    """
+    per_hour = traffic(with_normalized_time(log), hour_of().alias("hour"), F.count("time_norm").alias("_readable"))
+    return per_hour.where(F.col("_readable") > 0).drop("_readable")
 
 
 # Queries over a data folder.
@@ -140,11 +147,13 @@ def log_bytes_per_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_addrs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: exact requests and an estimate (within 2%) of distinct client addresses."""
-    timed = with_normalized_time(_log(spark, data_dir)).where(F.col("time_norm").isNotNull())
-    return timed.groupBy(F.substring("time_norm", 1, 10).alias("day")).agg(
+    timed = with_normalized_time(_log(spark, data_dir))
+    per_day = timed.groupBy(F.substring("time_norm", 1, 10).alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         approx_distinct("remote_addr").alias("addrs"),
+        F.count("time_norm").alias("_readable"),
     )
+    return per_day.where(F.col("_readable") > 0).drop("_readable")
 
 
 def student_leading_columns(spark: SparkSession, data_dir: str) -> DataFrame:
