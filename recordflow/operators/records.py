@@ -99,6 +99,29 @@ def rejected_lines(lines: DataFrame, kind: RecordKind, only_fitting: bool = Fals
     return parsed.where(cond).select("line_id", "path", "line")
 
 
+def filter_field_count(lines: DataFrame, n: int, line: str = "line") -> DataFrame:
+    """Lines with exactly `n` space-separated fields; others are dropped silently."""
+    return lines.where(F.size(fields(line)) == F.lit(n))
+
+
+def route_records(lines: DataFrame, kinds: list[RecordKind], keep: tuple[str, ...] = ("line_id",)) -> dict[str, DataFrame]:
+    """Valid records of each kind, routed out of one mixed input by field count.
+
+    Kinds must accept disjoint field counts, since a line is routed by its width alone.
+    Returns a DataFrame per kind name; lines of no kind are dropped.
+    """
+    widths = []
+    for kind in kinds:
+        if kind.max_fields is None:
+            raise ValueError(f"kind {kind.name} needs a fixed width to be routed")
+        widths.append(set(range(kind.min_fields, kind.max_fields + 1)))
+    for i in range(len(widths)):
+        for j in range(i + 1, len(widths)):
+            if widths[i] & widths[j]:
+                raise ValueError(f"kinds {kinds[i].name} and {kinds[j].name} accept the same field count")
+    return {kind.name: valid_records(lines, kind, keep=keep) for kind in kinds}
+
+
 def parse_number_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Lines with `value INT` when the whole line is a signed 32-bit integer, else null."""
     return lines.select("*", int32_or_null(line).alias("value"))

@@ -41,6 +41,15 @@ def as_text(c: str | Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit("null"))
 
 
+def format_records(df: DataFrame, template: str, columns: list[str], out: str = "value") -> DataFrame:
+    """One report line per row: `template` (a printf-style format) filled with `columns`.
+
+    Values are rendered with `as_text` first, so numbers are plain decimal and nulls print
+    as `null`; use `%s` for every placeholder.
+    """
+    return df.select(F.format_string(template, *[as_text(c) for c in columns]).alias(out))
+
+
 def write_text(df: DataFrame, destination: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     """Write the single string column of `df` (plus partition columns) as text lines.
 
