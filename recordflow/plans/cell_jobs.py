@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from recordflow.operators import cells as C
 from recordflow.operators.sorts import checkpoint_sorted, with_positions
+from recordflow.operators.words import top_k
 from recordflow.plans.common import table, table_path
 from recordflow.session import new_scratch_dir
 from recordflow.sources.sinks import as_text
 
-# Columns the reference jobs name: the student's name and age.
+# The student's name and age columns, read by the named-row and name-copy jobs.
 NAME_COLUMN = ("basicinfo", "name")
 AGE_COLUMN = ("f1", "age")
 
@@ -114,6 +115,14 @@ SELECT row_key, count(*) AS cells FROM v GROUP BY row_key
 HAVING NOT bool_or(family = '{NAME_COLUMN[0]}' AND qualifier = '{NAME_COLUMN[1]}')
 """
 
+CELLS_HOT_ROWS_SQL = """
+WITH v AS (SELECT DISTINCT row_key, family, qualifier, ts FROM student_cells),
+per_row AS (SELECT row_key, count(*) AS versions, count(DISTINCT (family, qualifier)) AS columns
+            FROM v GROUP BY row_key)
+SELECT CAST(row_number() OVER (ORDER BY versions DESC, row_key) AS INTEGER) AS rank, row_key, versions, columns
+FROM per_row ORDER BY versions DESC, row_key LIMIT 100
+"""
+
 CELLS_COPY_NAME_SQL = f"""
 WITH {VISIBLE_SQL},
 copied AS (SELECT * FROM visible WHERE family = '{NAME_COLUMN[0]}' AND qualifier = '{NAME_COLUMN[1]}'),
@@ -254,6 +263,21 @@ def cells_rows_without_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_row.where(F.col("_has_name") == 0).select("row_key", "cells")
 
 
+def cells_hot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred rows storing the most cell versions, with their number of columns.
+
+    Rows that hold a large share of all versions concentrate reads and writes on one
+    place of a row-key ordered table; this report finds them. `rank, row_key, versions,
+    columns`, ordered by versions descending, then row key.
+    """
+    v = _student(spark, data_dir).select("row_key", "family", "qualifier", "ts").distinct()
+    per_column = v.groupBy("row_key", "family", "qualifier").agg(F.count(F.lit(1)).alias("n"))
+    per_row = per_column.groupBy("row_key").agg(
+        F.sum("n").cast("bigint").alias("versions"), F.count(F.lit(1)).alias("columns")
+    )
+    return top_k(per_row, 100, [F.col("versions").desc(), F.col("row_key").asc()])
+
+
 def cells_copy_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible basicinfo:name of every student row merged into the target table."""
     return copy_columns_job(

@@ -62,6 +62,13 @@ SELECT substr(time_norm, 1, 13) || ':00:00' AS hour, count(*) AS requests,
 FROM normalized WHERE time_norm IS NOT NULL GROUP BY 1
 """
 
+LOG_STATUS_PER_HOUR_SQL = f"""
+WITH {NORMALIZED_SQL}
+SELECT substr(time_norm, 1, 13) || ':00:00' AS hour, status, count(*) AS requests,
+       CAST(coalesce(sum(body_bytes), 0) AS BIGINT) AS bytes
+FROM normalized WHERE time_norm IS NOT NULL GROUP BY 1, 2
+"""
+
 LOG_HITS_PER_ADDR_SQL = """
 SELECT remote_addr, count(*) AS requests, CAST(coalesce(sum(body_bytes), 0) AS BIGINT) AS bytes
 FROM access_log GROUP BY remote_addr
@@ -135,6 +142,17 @@ def log_requests_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests_per_hour(_log(spark, data_dir))
 
 
+def log_status_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and bytes per clock hour and status code (null status as its own group)."""
+    timed = with_normalized_time(_log(spark, data_dir))
+    per_hour = timed.groupBy(hour_of().alias("hour"), "status").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum("body_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+        F.count("time_norm").alias("_readable"),
+    )
+    return per_hour.where(F.col("_readable") > 0).drop("_readable")
+
+
 def log_hits_per_addr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and bytes per client address."""
     return traffic(_log(spark, data_dir), "remote_addr")

@@ -54,6 +54,11 @@ SELECT path, count(*) AS lines,
 FROM t GROUP BY path
 """
 
+WORD_FILE_FREQUENCY_SQL = f"""
+WITH t AS ({TOKENS_SQL}), w AS (SELECT path, unnest(toks) AS word FROM t)
+SELECT word, count(DISTINCT path) AS files, count(*) AS count FROM w GROUP BY word
+"""
+
 TEXT_FILES_ROUNDTRIP_SQL = """
 SELECT path, line, count(*) AS n FROM text_lines GROUP BY path, line
 """
@@ -74,6 +79,16 @@ def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.word_count(line_table(spark, data_dir, "text_lines"), by=("path",))
 
 
+def word_file_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word: the number of files it occurs in, and its total count.
+
+    Per-file counts are aggregated first (partially, on every task) and then summed per
+    word, so a word frequent in one very large file is reduced before either shuffle.
+    """
+    per_file = W.word_count(line_table(spark, data_dir, "text_lines"), by=("path",))
+    return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"), F.sum("count").alias("count"))
+
+
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most frequent words: `rank, word, count`."""
     return W.top_words(line_table(spark, data_dir, "text_lines"), k=100)

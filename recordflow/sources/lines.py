@@ -21,7 +21,7 @@ def read_line_table(spark: SparkSession, location: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
     """Read plain text files (a file, a folder, or a list of them) as `path, line` rows.
 
-    Files and folders whose names start with `_` or `.` are skipped, as Hadoop does.
+    Files and folders whose names start with `_` or `.` are skipped, as Spark file sources do.
     """
     paths = [location] if isinstance(location, str) else list(location)
     return spark.read.text(paths).select(
