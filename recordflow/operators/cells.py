@@ -78,16 +78,29 @@ def get_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
     return by_column.select(*cols).unionByName(by_family.select(*cols))
 
 
+# Order of a stored version against changes: below every change, so any change wins.
+_STORED = -(2**63)
+
+
+def last_writes(writes: DataFrame, order: str = "_order") -> DataFrame:
+    """One version per coordinate and ts: the write with the greatest `order` wins.
+
+    A single aggregation per (coordinate, ts); exact copies and replaced versions collapse
+    on the way, with a map-side partial aggregate.
+    """
+    last = F.max(F.struct(order, "value")).alias("_w")
+    return writes.groupBy(*COORDINATE, "ts").agg(last).select(*COORDINATE, "ts", "_w.value")
+
+
 def put_cells(cells: DataFrame, puts: DataFrame, order_by: str = "op_id") -> DataFrame:
     """Upsert cell versions: a put replaces the stored version with its coordinate and ts.
 
     Among puts of one coordinate and ts, the greatest `order_by` wins. Returns every
     version of the resulting table.
     """
-    last = F.max(F.struct(order_by, "value")).alias("_p")
-    resolved = puts.groupBy(*COORDINATE, "ts").agg(last).select(*COORDINATE, "ts", "_p.value")
-    kept = versions(cells).join(resolved.select(*COORDINATE, "ts"), [*COORDINATE, "ts"], "left_anti")
-    return kept.unionByName(resolved)
+    stored = cells.select(*CELL_COLUMNS, F.lit(_STORED).cast("bigint").alias("_order"))
+    changes = puts.select(*CELL_COLUMNS, F.col(order_by).cast("bigint").alias("_order"))
+    return last_writes(stored.unionByName(changes))
 
 
 def delete_bounds(deletes: DataFrame) -> DataFrame:
@@ -123,27 +136,24 @@ def apply_ops(cells: DataFrame, ops: DataFrame, bucket_ms: int = DEFAULT_BUCKET_
     Sequential replay is equivalent to: a version survives when its last write (a put, or
     the initial table as a write before every request) comes after the last delete that
     reaches its ts. "Last delete reaching ts" is a suffix maximum of delete op_ids over the
-    delete bounds; it is computed per coordinate and time bucket with a window, plus a carry
-    from later buckets computed over one row per bucket, so no coordinate, however hot, is
-    handled by one task, and no version is paired with more than its own bucket's deletes.
-    Returns every stored version at the end.
+    delete bounds. It is computed per coordinate and time bucket with a running window,
+    plus a carry from later buckets computed over one row per bucket. All writes and
+    deletes are shuffled once, by coordinate and bucket; the window, the choice of the last
+    write per version and the join with the carry reuse that partitioning. No coordinate,
+    however hot, is handled by one task, and no version is paired with another bucket's
+    deletes. Returns every stored version at the end.
     """
-    initial = versions(cells).withColumn("op_id", F.lit(-1).cast("bigint"))
-    puts = ops.where(F.col("op") == "put").select(*CELL_COLUMNS, "op_id")
-    last_write = F.max(F.struct("op_id", "value")).alias("_w")
-    writes = (
-        initial.unionByName(puts)
-        .groupBy(*COORDINATE, "ts")
-        .agg(last_write)
-        .select(*COORDINATE, "ts", F.col("_w.op_id").alias("put_op"), F.col("_w.value").alias("value"))
-    )
+    stored = cells.select(*COORDINATE, "ts", "value", F.lit(-1).cast("bigint").alias("op_id"))
+    puts = ops.where(F.col("op") == "put").select(*COORDINATE, "ts", "value", "op_id")
+    writes = stored.unionByName(puts)
     dels = ops.where(F.col("op") == "delete").select(
-        *COORDINATE, F.coalesce("ts", F.lit(MAX_TS)).alias("bound"), F.col("op_id").alias("del_op")
+        *COORDINATE, F.coalesce("ts", F.lit(MAX_TS)).alias("bound"), "op_id"
     )
 
-    # Deletes reaching a version from a later bucket: suffix max over per-bucket maxima.
+    # Deletes reaching a version from a later bucket: suffix max over per-bucket maxima,
+    # computed on keys only (one row per coordinate and bucket).
     del_buckets = dels.groupBy(*COORDINATE, _bucket(F.col("bound"), bucket_ms).alias("b")).agg(
-        F.max("del_op").alias("m")
+        F.max("op_id").alias("m")
     )
     write_buckets = writes.select(*COORDINATE, _bucket(F.col("ts"), bucket_ms).alias("b")).distinct()
     marks = write_buckets.select(*COORDINATE, "b", F.lit(None).cast("bigint").alias("m")).unionByName(del_buckets)
@@ -154,25 +164,33 @@ def apply_ops(cells: DataFrame, ops: DataFrame, bucket_ms: int = DEFAULT_BUCKET_
         .select(*COORDINATE, "b", F.max("m").over(later).alias("carry"))
     )
 
-    # Deletes reaching a version from its own bucket: running max in descending ts order,
-    # deletes before versions at an equal position since a bound reaches its own ts.
-    events = writes.select(
-        *COORDINATE, "ts", "put_op", "value",
-        F.col("ts").alias("at"), F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("del_op"),
-    ).unionByName(
-        dels.select(
-            *COORDINATE, F.lit(None).cast("bigint").alias("ts"), F.lit(None).cast("bigint").alias("put_op"),
-            F.lit(None).cast("string").alias("value"), F.col("bound").alias("at"), F.lit(0).alias("kind"), "del_op",
+    # Deletes reaching a version from its own bucket: running max in descending position,
+    # deletes before writes at an equal position since a bound reaches its own ts.
+    events = (
+        writes.select(*COORDINATE, F.col("ts").alias("at"), F.lit(1).alias("kind"), "op_id", "value")
+        .unionByName(
+            dels.select(
+                *COORDINATE, F.col("bound").alias("at"), F.lit(0).alias("kind"), "op_id",
+                F.lit(None).cast("string").alias("value"),
+            )
         )
-    ).withColumn("b", _bucket(F.col("at"), bucket_ms))
+        .withColumn("b", _bucket(F.col("at"), bucket_ms))
+        .repartition(*COORDINATE, "b")
+    )
     within = Window.partitionBy(*COORDINATE, "b").orderBy(F.col("at").desc(), F.col("kind").asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    reached = events.withColumn("own", F.max("del_op").over(within)).where(F.col("kind") == 1)
+    reached = events.withColumn("own", F.max(F.when(F.col("kind") == 0, F.col("op_id"))).over(within))
+    last = (
+        reached.where(F.col("kind") == 1)
+        .groupBy(*COORDINATE, "b", F.col("at").alias("ts"))
+        .agg(F.max(F.struct("op_id", "value", "own")).alias("_w"))
+        .select(*COORDINATE, "b", "ts", "_w.op_id", "_w.value", "_w.own")
+    )
 
-    decided = reached.join(carry, [*COORDINATE, "b"], "left")
+    decided = last.join(carry, [*COORDINATE, "b"], "left")
     last_delete = F.greatest("own", "carry")
-    return decided.where(last_delete.isNull() | (F.col("put_op") > last_delete)).select(*CELL_COLUMNS)
+    return decided.where(last_delete.isNull() | (F.col("op_id") > last_delete)).select(*CELL_COLUMNS)
 
 
 def copy_columns(source: DataFrame, target: DataFrame, columns: list[tuple[str, str | None]]) -> DataFrame:
@@ -182,9 +200,9 @@ def copy_columns(source: DataFrame, target: DataFrame, columns: list[tuple[str,
     coordinate and ts, other target versions stay. Rows without the column contribute
     nothing. Returns every version of the merged target.
     """
-    copied = latest_cells(select_columns(source, columns))
-    kept = versions(target).join(copied.select(*COORDINATE, "ts"), [*COORDINATE, "ts"], "left_anti")
-    return kept.unionByName(copied.select(*CELL_COLUMNS))
+    copied = latest_cells(select_columns(source, columns)).select(*CELL_COLUMNS, F.lit(1).cast("bigint").alias("_order"))
+    kept = target.select(*CELL_COLUMNS, F.lit(0).cast("bigint").alias("_order"))
+    return last_writes(kept.unionByName(copied))
 
 
 def cells_to_rows(cells: DataFrame) -> DataFrame:
