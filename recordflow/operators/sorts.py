@@ -56,6 +56,34 @@ def range_bucket_sort(
     return with_bucket.orderBy("bucket", value, *tiebreak)
 
 
+def positions_in_files(written: DataFrame, group: list[str] = (), pos: str = "pos") -> DataFrame:
+    """Add 1-based positions to rows read back from ordered part files.
+
+    `written` must come straight from a file source over files whose names follow the
+    order (part files of one ordered write). Each file split is read in order, so a row's
+    position is the number of rows in earlier files and splits plus its index in its
+    split. Positions restart for each `group` (for example a partition folder). The count
+    table has one row per file split; no data moves to one task.
+    """
+    tagged = written.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_idx"),
+    )
+    counts = tagged.groupBy(*group, "_file", "_start").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")
+    )
+    before = Window.partitionBy(*group).orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *group, "_file", "_start", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    joined = tagged.join(offsets, on=[*group, "_file", "_start"])
+    return joined.select(
+        (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("bigint").alias(pos), *written.columns
+    )
+
+
 def checkpoint_sorted(ordered: DataFrame) -> DataFrame:
     """Materialise a partitioned and sorted DataFrame in the shared checkpoint folder.
 

@@ -277,3 +277,25 @@ def test_writers_refuse_an_output_folder_holding_an_input(spark, tmp_path):
     make_lines(spark, ["a b"]).select("line").write.text(str(words_src))
     with pytest.raises(ValueError, match="holds input file"):
         text_jobs.word_count_files(spark, str(words_src), str(words_src))
+
+
+def test_pair_sort_keeps_tabs_inside_keys(spark, tmp_path):
+    src = write_table(make_lines(spark, ["x\ty 3", "x 1", "x\ty -2"]), tmp_path, "pairs")
+    rows = sort_jobs.pair_sort_files(spark, src, str(tmp_path / "out"))
+    assert [(r["pos"], r["key"], r["value"]) for r in rows.orderBy("pos").collect()] == [
+        (1, "x", 1), (2, "x\ty", -2), (3, "x\ty", 3),
+    ]
+
+
+def test_positions_hold_when_written_files_are_read_in_many_splits(spark, tmp_path):
+    values = [str((i * 7919) % 5003 - 2000) for i in range(4000)]
+    src = write_table(make_lines(spark, values), tmp_path, "numbers")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        rows = sort_jobs.integer_sort_files(spark, src, str(tmp_path / "out")).orderBy("pos").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert [r["pos"] for r in rows] == list(range(1, 4001))
+    assert [r["value"] for r in rows] == sorted(int(v) for v in values)
