@@ -1,4 +1,4 @@
-"""Helpers shared by the query plans: table locations inside a data folder."""
+"""Helpers shared by the query plans: table locations inside a data folder, strict-run outcomes."""
 
 from __future__ import annotations
 
@@ -20,3 +20,20 @@ def line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Any Parquet table `name` of the data folder."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def strict_outcome(spark: SparkSession, run) -> DataFrame:
+    """Run a strict job and report its outcome as one row.
+
+    Columns: `mode`, `outcome` ('ok' or 'failed'), `rows` written when it succeeded, and
+    `error`, the failure message naming the malformed line that stopped the job.
+    """
+    schema = "mode STRING, outcome STRING, rows BIGINT, error STRING"
+    try:
+        rows = run()
+        return spark.createDataFrame([("strict", "ok", rows, None)], schema)
+    except Exception as exc:  # the job's own failure is the reported outcome
+        text = str(exc)
+        marker = text.find("malformed ")
+        message = (text[marker:] if marker >= 0 else text).split("\n")[0].split(" SQLSTATE")[0]
+        return spark.createDataFrame([("strict", "failed", None, message[:500])], schema)

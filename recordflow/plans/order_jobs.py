@@ -8,8 +8,6 @@ against the current customers, which never multiplies orders.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +15,10 @@ from recordflow.functions.fields import money_or_null
 from recordflow.operators import records as R
 from recordflow.operators.joins import lookup_join, one_row_per_key, unmatched
 from recordflow.operators.words import top_k
-from recordflow.plans.common import line_table
+from recordflow.plans.common import line_table, strict_outcome
 from recordflow.session import new_scratch_dir
 from recordflow.sources.lines import read_line_table
-from recordflow.sources.sinks import as_text, check_output_is_not_input, write_text
-
-log = logging.getLogger("recordflow")
+from recordflow.sources.sinks import as_text, check_output_is_not_input, set_aside, write_text
 
 # Valid customer and order lines, and the current customer per id.
 CUSTOMERS_SQL = """
@@ -157,19 +153,6 @@ def enrichment_line() -> F.Column:
     )
 
 
-def quarantine(rejects: dict[str, DataFrame], location: str | None) -> dict[str, int]:
-    """Write each kind's rejected lines under `location/<kind>` and return their counts."""
-    counts = {}
-    for kind, df in rejects.items():
-        if location is None:
-            counts[kind] = df.count()
-        else:
-            df.write.mode("overwrite").parquet(f"{location}/{kind}")
-            counts[kind] = df.sparkSession.read.parquet(f"{location}/{kind}").count()
-        log.info("set aside %d invalid %s lines", counts[kind], kind)
-    return counts
-
-
 def order_enrichment_files(
     spark: SparkSession,
     orders_location: str,
@@ -189,7 +172,7 @@ def order_enrichment_files(
     customer_lines = read_line_table(spark, customers_location)
     check_output_is_not_input(order_lines, destination, customer_lines)
     if on_error == "drop":
-        quarantine(
+        set_aside(
             {
                 "order": R.rejected_lines(order_lines, R.ORDER),
                 "customer": R.rejected_lines(customer_lines, R.CUSTOMER),
@@ -312,7 +295,7 @@ def strict_order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     `error`, the failure message naming the malformed line that stopped the job.
     """
     destination = new_scratch_dir(spark, "order-report-strict")
-    return _strict_outcome(
+    return strict_outcome(
         spark,
         lambda: order_enrichment_files(
             spark,
@@ -322,15 +305,3 @@ def strict_order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
             on_error="fail",
         ).count(),
     )
-
-
-def _strict_outcome(spark: SparkSession, run) -> DataFrame:
-    schema = "mode STRING, outcome STRING, rows BIGINT, error STRING"
-    try:
-        rows = run()
-        return spark.createDataFrame([("strict", "ok", rows, None)], schema)
-    except Exception as exc:  # the job's own failure is the reported outcome
-        text = str(exc)
-        marker = text.find("malformed ")
-        message = (text[marker:] if marker >= 0 else text).split("\n")[0].split(" SQLSTATE")[0]
-        return spark.createDataFrame([("strict", "failed", None, message[:500])], schema)

@@ -15,10 +15,9 @@ from recordflow.operators import records as R
 from recordflow.operators.joins import lookup_join, unmatched
 from recordflow.operators.sorts import checkpoint_sorted
 from recordflow.plans.common import line_table
-from recordflow.plans.order_jobs import quarantine
 from recordflow.session import new_scratch_dir
 from recordflow.sources.lines import read_line_table
-from recordflow.sources.sinks import as_text, check_output_is_not_input, write_text
+from recordflow.sources.sinks import as_text, check_output_is_not_input, set_aside, write_text
 
 ROSTER_SQL = """
 roster_fields AS (
@@ -103,7 +102,7 @@ def user_city_files(spark: SparkSession, source: str, destination: str, rejects:
     check_output_is_not_input(lines, destination)
     city_flag = R.parse_records(lines, R.CITY).select("line_id", "path", "line", F.col("valid").alias("city_ok"))
     rejected = R.parse_records(city_flag, R.USER).where(~F.col("city_ok") & ~F.col("valid"))
-    quarantine({"roster": rejected.select("line_id", "path", "line")}, rejects)
+    set_aside({"roster": rejected.select("line_id", "path", "line")}, rejects)
     result = users_with_city(users(lines), current_cities(cities(lines)))
     staged = checkpoint_sorted(result.withColumn("line", user_city_line()))
     write_text(staged.select(F.col("line").alias("value")), destination, mode="overwrite")

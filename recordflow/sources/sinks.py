@@ -8,11 +8,14 @@ spaces pass through unchanged.
 
 from __future__ import annotations
 
+import logging
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger("recordflow")
+
 
 def _split_uri(uri: str) -> tuple[str, str, str]:
     parsed = urlparse(uri)
@@ -72,3 +75,20 @@ def write_line_files(lines: DataFrame, destination: str, mode: str = "errorifexi
     """
     ordered = lines.repartitionByRange("path", "line_id").sortWithinPartitions("path", "line_id")
     write_text(ordered.select("line", "path"), destination, mode=mode, partition_by=["path"])
+
+
+def set_aside(rejects: dict[str, DataFrame], location: str | None) -> dict[str, int]:
+    """Write each kind's rejected lines under `location/<kind>` and return their counts.
+
+    With no location the lines are only counted. Counts are taken from the written files,
+    so the rejected lines are computed once.
+    """
+    counts = {}
+    for kind, df in rejects.items():
+        if location is None:
+            counts[kind] = df.count()
+        else:
+            df.write.mode("overwrite").parquet(f"{location}/{kind}")
+            counts[kind] = df.sparkSession.read.parquet(f"{location}/{kind}").count()
+        log.info("set aside %d invalid %s lines", counts[kind], kind)
+    return counts

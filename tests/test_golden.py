@@ -299,3 +299,12 @@ def test_positions_hold_when_written_files_are_read_in_many_splits(spark, tmp_pa
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert [r["pos"] for r in rows] == list(range(1, 4001))
     assert [r["value"] for r in rows] == sorted(int(v) for v in values)
+
+
+@pytest.mark.parametrize("job", [order_jobs.strict_order_validation, sort_jobs.strict_pair_validation])
+def test_strict_runs_report_the_failing_line(spark, job):
+    from conftest import data_dir
+
+    row = job(spark, data_dir("sf0.01")).first()
+    assert row["mode"] == "strict" and row["outcome"] == "failed" and row["rows"] is None
+    assert row["error"].startswith("malformed ")
