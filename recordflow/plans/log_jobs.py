@@ -17,7 +17,7 @@ from recordflow.functions.logtime import (
     unreadable_log_time,
     with_log_time,
 )
-from recordflow.operators.words import approx_distinct
+from recordflow.operators.words import approx_distinct_by
 from recordflow.plans.common import table, table_path
 from recordflow.sources.warehouse import leading_columns, read_table, register_table
 
@@ -164,14 +164,18 @@ def log_bytes_per_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_addrs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day: exact requests and an estimate (within 2%) of distinct client addresses."""
+    """Per day: exact requests and an estimate (within 2%) of distinct client addresses.
+
+    Sketches are merged in two levels, so a day's reducer never receives one sketch from
+    every task of the log.
+    """
     timed = with_normalized_time(_log(spark, data_dir))
-    per_day = timed.groupBy(F.substring("time_norm", 1, 10).alias("day")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        approx_distinct("remote_addr").alias("addrs"),
-        F.count("time_norm").alias("_readable"),
+    day = F.substring("time_norm", 1, 10).alias("day")
+    per_day = approx_distinct_by(
+        timed, [day], "remote_addr", "addrs",
+        {"requests": F.count(F.lit(1)), "_readable": F.count("time_norm")},
     )
-    return per_day.where(F.col("_readable") > 0).drop("_readable")
+    return per_day.where(F.col("_readable") > 0).select("day", "requests", "addrs")
 
 
 def student_leading_columns(spark: SparkSession, data_dir: str) -> DataFrame:
