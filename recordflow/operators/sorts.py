@@ -2,10 +2,10 @@
 
 A sorted result is range-partitioned and sorted within partitions, so partition i holds
 rows that come before those of partition i+1, and part files read in name order give
-the whole order. Positions (`pos`) are computed without a single-task window: the sorted
-data is checkpointed, each partition's row count is taken (a table with one row per
-partition), and each row's position is its partition's offset plus its index within the
-partition.
+the whole order. Positions (`pos`) are computed without a single-task window: a row's
+position is the number of rows in earlier parts plus its index in its own part, taken
+either from the written files (one count per file split) or from a checkpoint (one
+count per partition).
 """
 
 from __future__ import annotations

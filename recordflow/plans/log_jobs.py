@@ -17,7 +17,7 @@ from recordflow.functions.logtime import (
     unreadable_log_time,
     with_log_time,
 )
-from recordflow.operators.words import approx_distinct_by
+from recordflow.operators.sketches import approx_distinct_by
 from recordflow.plans.common import table, table_path
 from recordflow.sources.warehouse import leading_columns, read_table, register_table
 
