@@ -32,3 +32,23 @@ def scratch_root(spark: SparkSession) -> str:
 def new_scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the scratch root, unique to this call."""
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Session settings for a run over `input_bytes` of input on a large cluster.
+
+    Shuffle partitions are sized so each holds about `target_partition_bytes` before
+    adaptive execution coalesces small ones; scans split files at the same size; skewed
+    join partitions (a key with a large share of the rows) are split at runtime. Apply
+    with `SparkSession.builder.config(map=cluster_settings(n))`.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
+    }

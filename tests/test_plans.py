@@ -81,3 +81,12 @@ def test_filters_on_cell_reads_reach_the_scan(spark, sf):
 
     visible = read_cells(spark, f"{sf}/student_cells.parquet").where(F.col("family") == "basicinfo")
     assert "EqualTo(family,basicinfo)" in plan_of(visible)
+
+
+def test_cluster_settings_size_partitions_from_input():
+    from recordflow.session import cluster_settings
+
+    big = cluster_settings(100 * 1024**4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(cluster_settings(1)["spark.sql.shuffle.partitions"]) == 200
