@@ -38,7 +38,7 @@ def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024*
     """Session settings for a run over `input_bytes` of input on a large cluster.
 
     Shuffle partitions are sized so each holds about `target_partition_bytes` before
-    adaptive execution coalesces small ones; scans split files at the same size; skewed
+    adaptive execution coalesces small ones; scans split files at half that size; skewed
     join partitions (a key with a large share of the rows) are split at runtime. Apply
     with `SparkSession.builder.config(map=cluster_settings(n))`.
     """
