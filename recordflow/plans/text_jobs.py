@@ -109,9 +109,11 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.frequent_words(line_table(spark, data_dir, "text_lines"), support=0.001)
 
 
-def roundtrip_line_files(spark: SparkSession, lines: DataFrame, destination: str) -> DataFrame:
-    """Write `lines` as one text folder per path, read it back, and count each (path, line)."""
-    write_line_files(lines, destination)
+def roundtrip_line_files(
+    spark: SparkSession, lines: DataFrame, destination: str, one_file_per_path: bool = True
+) -> DataFrame:
+    """Write `lines` as text files (one per path), read them back, and count each (path, line)."""
+    write_line_files(lines, destination, one_file_per_path=one_file_per_path)
     back = read_line_files(spark, destination)
     return back.groupBy("path", "line").agg(F.count(F.lit(1)).alias("n"))
 

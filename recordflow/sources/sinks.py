@@ -66,14 +66,22 @@ def write_text(df: DataFrame, destination: str, mode: str = "errorifexists", par
     writer.text(destination)
 
 
-def write_line_files(lines: DataFrame, destination: str, mode: str = "errorifexists") -> None:
+def write_line_files(
+    lines: DataFrame, destination: str, mode: str = "errorifexists", one_file_per_path: bool = False
+) -> None:
     """Write a line table as text files, one folder per `path`, lines in `line_id` order.
 
-    Lines are range-partitioned on (path, line_id), so a very large file is written by
-    several tasks as consecutive part files of its folder; reading a folder's part files
-    in name order gives the lines in order. Values are written byte for byte.
+    By default lines are range-partitioned on (path, line_id), so a very large file is
+    written by several tasks as consecutive part files of its folder; reading a folder's
+    part files in name order gives the lines in order. With `one_file_per_path` every
+    path is written by exactly one task as exactly one file, which puts a path holding a
+    large share of all lines into a single task. Values are written byte for byte.
     """
-    ordered = lines.repartitionByRange("path", "line_id").sortWithinPartitions("path", "line_id")
+    if one_file_per_path:
+        placed = lines.repartition("path")
+    else:
+        placed = lines.repartitionByRange("path", "line_id")
+    ordered = placed.sortWithinPartitions("path", "line_id")
     write_text(ordered.select("line", "path"), destination, mode=mode, partition_by=["path"])
 
 

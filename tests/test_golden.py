@@ -308,3 +308,23 @@ def test_strict_runs_report_the_failing_line(spark, job):
     row = job(spark, data_dir("sf0.01")).first()
     assert row["mode"] == "strict" and row["outcome"] == "failed" and row["rows"] is None
     assert row["error"].startswith("malformed ")
+
+
+@pytest.mark.parametrize("one_file", [True, False])
+def test_line_files_layout(spark, tmp_path, one_file):
+    from recordflow.sources.sinks import write_line_files
+
+    # Made-up lines of two files, one of them much longer than the other.
+    rows = [(i, "big.txt", f"line {i}") for i in range(1, 3001)] + [(5000, "small.txt", "only")]
+    lines = spark.createDataFrame(rows, "line_id BIGINT, path STRING, line STRING").repartition(6)
+    out = tmp_path / "files"
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    try:
+        write_line_files(lines, str(out), one_file_per_path=one_file)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    big = out / "path=big.txt"
+    parts = [f for f in os.listdir(big) if f.startswith("part-")]
+    assert (len(parts) == 1) if one_file else (len(parts) >= 1)
+    assert read_parts_in_order(big) == [f"line {i}" for i in range(1, 3001)]
+    assert read_parts_in_order(out / "path=small.txt") == ["only"]
