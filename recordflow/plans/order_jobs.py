@@ -216,9 +216,16 @@ def _orders_and_current(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return o, c
 
 
+def parse_with_rejects(lines: DataFrame, kind: R.RecordKind, rejects: str | None) -> DataFrame:
+    """Valid records of `kind`, after writing the invalid lines under `rejects` and counting them."""
+    set_aside({kind.name: R.rejected_lines(lines, kind)}, rejects)
+    return R.valid_records(lines, kind)
+
+
 def buyer_records_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed customer records of the valid customer lines."""
-    return customers(line_table(spark, data_dir, "buyer_lines"))
+    """Typed customer records of the valid customer lines; invalid lines are set aside."""
+    lines = line_table(spark, data_dir, "buyer_lines")
+    return parse_with_rejects(lines, R.CUSTOMER, new_scratch_dir(spark, "customer-rejects"))
 
 
 def buyer_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,8 +249,9 @@ def buyer_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_records_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed order records of the valid order lines."""
-    return orders(line_table(spark, data_dir, "purchase_lines"))
+    """Typed order records of the valid order lines; invalid lines are set aside."""
+    lines = line_table(spark, data_dir, "purchase_lines")
+    return parse_with_rejects(lines, R.ORDER, new_scratch_dir(spark, "order-rejects"))
 
 
 def purchase_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,15 +88,16 @@ def write_line_files(
 def set_aside(rejects: dict[str, DataFrame], location: str | None) -> dict[str, int]:
     """Write each kind's rejected lines under `location/<kind>` and return their counts.
 
-    With no location the lines are only counted. Counts are taken from the written files,
-    so the rejected lines are computed once.
+    `location/<kind>` must not exist yet: nothing already stored is replaced. With no
+    location the lines are only counted. Counts are taken from the written files, so the
+    rejected lines are computed once.
     """
     counts = {}
     for kind, df in rejects.items():
         if location is None:
             counts[kind] = df.count()
         else:
-            df.write.mode("overwrite").parquet(f"{location}/{kind}")
+            df.write.mode("errorifexists").parquet(f"{location}/{kind}")
             counts[kind] = df.sparkSession.read.parquet(f"{location}/{kind}").count()
         log.info("set aside %d invalid %s lines", counts[kind], kind)
     return counts
