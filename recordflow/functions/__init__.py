@@ -11,6 +11,7 @@ from recordflow.functions.fields import (
 from recordflow.functions.logtime import (
     LOG_TIME_FUNCTION,
     unreadable_log_time,
+    unreadable_log_time_text,
     with_log_time,
     normalize_log_time,
     register_functions,
@@ -27,5 +28,6 @@ __all__ = [
     "register_functions",
     "LOG_TIME_FUNCTION",
     "unreadable_log_time",
+    "unreadable_log_time_text",
     "with_log_time",
 ]

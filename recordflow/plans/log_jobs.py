@@ -14,7 +14,7 @@ from recordflow.functions.logtime import (
     MONTHS,
     normalize_log_time,
     register_functions,
-    unreadable_log_time,
+    unreadable_log_time_text,
     with_log_time,
 )
 from recordflow.operators.sketches import approx_distinct_by
@@ -133,8 +133,7 @@ def log_time_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_unparsed_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose time text is present but cannot be read."""
-    timed = with_normalized_time(_log(spark, data_dir))
-    return timed.where(unreadable_log_time(F.col("time_local"), F.col("time_norm"))).select("log_id", "time_local")
+    return _log(spark, data_dir).where(unreadable_log_time_text("time_local")).select("log_id", "time_local")
 
 
 def log_requests_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from recordflow.functions import fields, int32_or_null, int64_or_null, money_or_null, normalize_log_time, tokens
 
@@ -116,5 +117,13 @@ LOG_TIME = st.builds(
 @given(st.lists(LOG_TIME | st.none() | st.text(max_size=6), min_size=1, max_size=60))
 def test_log_time_rule(spark, batch):
     df = spark.createDataFrame([(i, x) for i, x in enumerate(batch)], "i INT, t STRING")
-    got = [r["n"] for r in df.select("i", normalize_log_time("t").alias("n")).orderBy("i").collect()]
-    assert got == [python_log_time(x) for x in batch]
+    from recordflow.functions.logtime import unreadable_log_time, unreadable_log_time_text
+
+    rows = df.select(
+        "i",
+        normalize_log_time("t").alias("n"),
+        unreadable_log_time_text("t").alias("text_check"),
+        unreadable_log_time(F.col("t"), normalize_log_time("t")).alias("value_check"),
+    ).orderBy("i").collect()
+    assert [r["n"] for r in rows] == [python_log_time(x) for x in batch]
+    assert [r["text_check"] for r in rows] == [r["value_check"] for r in rows]
