@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 log = logging.getLogger("recordflow")
@@ -88,16 +88,17 @@ def write_line_files(
 def set_aside(rejects: dict[str, DataFrame], location: str | None) -> dict[str, int]:
     """Write each kind's rejected lines under `location/<kind>` and return their counts.
 
-    `location/<kind>` must not exist yet: nothing already stored is replaced. With no
-    location the lines are only counted. Counts are taken from the written files, so the
-    rejected lines are computed once.
+    `location/<kind>` must not exist yet: nothing already stored is replaced. The count is
+    observed while the lines are written, so they are computed once. With no location the
+    lines are only counted.
     """
     counts = {}
     for kind, df in rejects.items():
         if location is None:
             counts[kind] = df.count()
         else:
-            df.write.mode("errorifexists").parquet(f"{location}/{kind}")
-            counts[kind] = df.sparkSession.read.parquet(f"{location}/{kind}").count()
+            seen = Observation(f"rejected {kind} lines")
+            df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(f"{location}/{kind}")
+            counts[kind] = seen.get["n"]
         log.info("set aside %d invalid %s lines", counts[kind], kind)
     return counts

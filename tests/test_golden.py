@@ -328,3 +328,14 @@ def test_line_files_layout(spark, tmp_path, one_file):
     assert (len(parts) == 1) if one_file else (len(parts) >= 1)
     assert read_parts_in_order(big) == [f"line {i}" for i in range(1, 3001)]
     assert read_parts_in_order(out / "path=small.txt") == ["only"]
+
+
+def test_set_aside_counts_what_it_writes(spark, tmp_path):
+    from recordflow.sources.sinks import set_aside
+
+    lines = make_lines(spark, ["1 Ann Oslo 111", "junk", "", "x Bo Rome 2"])
+    counts = set_aside({"customer": R.rejected_lines(lines, R.CUSTOMER)}, str(tmp_path / "rej"))
+    assert counts == {"customer": 3}
+    assert spark.read.parquet(str(tmp_path / "rej" / "customer")).count() == 3
+    with pytest.raises(Exception):
+        set_aside({"customer": R.rejected_lines(lines, R.CUSTOMER)}, str(tmp_path / "rej"))
