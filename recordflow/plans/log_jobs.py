@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from recordflow.functions.logtime import (
     LOG_TIME_FUNCTION,
     MONTHS,
-    normalize_log_time,
     register_functions,
     unreadable_log_time_text,
     with_log_time,

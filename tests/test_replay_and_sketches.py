@@ -9,7 +9,6 @@ import duckdb
 import pytest
 
 from recordflow.operators import cells as C
-from recordflow.operators import words as W
 from recordflow.operators.sorts import with_positions, checkpoint_sorted
 from recordflow.plans import sketch_jobs, text_jobs
 
