@@ -64,12 +64,18 @@ def range_scan(cells: DataFrame, start: str | None = None, stop: str | None = No
     return latest_cells(cells)
 
 
-def get_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
+def get_cells(cells: DataFrame, requests: DataFrame | list[tuple[str, str, str | None]]) -> DataFrame:
     """Answer get requests (`op_id, row_key, family, qualifier`; null qualifier = whole family).
 
+    `requests` may also be a list of (row_key, family, qualifier) tuples, numbered from 1.
     Cells are first narrowed to the requested (row_key, family) pairs with a semi join,
     so only requested rows are aggregated. Returns `op_id` with the matching visible cells.
     """
+    if isinstance(requests, list):
+        rows = [(i + 1, *r) for i, r in enumerate(requests)]
+        requests = cells.sparkSession.createDataFrame(
+            rows, "op_id BIGINT, row_key STRING, family STRING, qualifier STRING"
+        )
     wanted = requests.select("row_key", "family").distinct()
     visible = latest_cells(cells.join(wanted, ["row_key", "family"], "left_semi"))
     by_column = requests.where(F.col("qualifier").isNotNull()).join(visible, COORDINATE)
@@ -92,19 +98,27 @@ def last_writes(writes: DataFrame, order: str = "_order") -> DataFrame:
     return writes.groupBy(*COORDINATE, "ts").agg(last).select(*COORDINATE, "ts", "_w.value")
 
 
-def put_cells(cells: DataFrame, puts: DataFrame, order_by: str = "op_id") -> DataFrame:
+def put_cells(cells: DataFrame, puts: DataFrame, order_by: str | None = "op_id", ts: int | None = None) -> DataFrame:
     """Upsert cell versions: a put replaces the stored version with its coordinate and ts.
 
-    Among puts of one coordinate and ts, the greatest `order_by` wins. Returns every
+    Puts without a `ts` column take the version `ts`. Among puts of one coordinate and ts,
+    the greatest `order_by` wins (with `order_by=None`, the greatest value). Returns every
     version of the resulting table.
     """
+    if "ts" not in puts.columns:
+        if ts is None:
+            raise ValueError("puts need a ts column or a ts argument")
+        puts = puts.withColumn("ts", F.lit(ts).cast("bigint"))
+    order = F.col(order_by).cast("bigint") if order_by else F.lit(0).cast("bigint")
     stored = cells.select(*CELL_COLUMNS, F.lit(_STORED).cast("bigint").alias("_order"))
-    changes = puts.select(*CELL_COLUMNS, F.col(order_by).cast("bigint").alias("_order"))
+    changes = puts.select(*CELL_COLUMNS, order.alias("_order"))
     return last_writes(stored.unionByName(changes))
 
 
 def delete_bounds(deletes: DataFrame) -> DataFrame:
-    """Per coordinate, the greatest version a batch of deletes removes (null ts = all)."""
+    """Per coordinate, the greatest version a batch of deletes removes (null or no ts = all)."""
+    if "ts" not in deletes.columns:
+        deletes = deletes.withColumn("ts", F.lit(None).cast("bigint"))
     any_all = F.count(F.when(F.col("ts").isNull(), True)) > 0
     return deletes.groupBy(*COORDINATE).agg(
         F.when(any_all, F.lit(MAX_TS)).otherwise(F.max("ts")).alias("bound")

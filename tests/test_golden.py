@@ -339,3 +339,16 @@ def test_set_aside_counts_what_it_writes(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "rej" / "customer")).count() == 3
     with pytest.raises(Exception):
         set_aside({"customer": R.rejected_lines(lines, R.CUSTOMER)}, str(tmp_path / "rej"))
+
+
+def test_cells_api_variants(spark, cells):
+    puts = spark.createDataFrame([("k1", "f1", "age", "30"), ("k1", "f1", "age", "31")],
+                                 "row_key STRING, family STRING, qualifier STRING, value STRING")
+    after = C.put_cells(cells, puts, order_by=None, ts=5)
+    assert ("k1", "f1", "age", 5, "31") in _rows(after)
+    with pytest.raises(ValueError):
+        C.put_cells(cells, puts)
+    deletes = spark.createDataFrame([("k1", "f1", "age")], "row_key STRING, family STRING, qualifier STRING")
+    assert _rows(C.delete_cells(cells, deletes)) == _visible(3, 4, 5, 6)
+    got = sorted(tuple(r) for r in C.get_cells(cells, [("k1", "f1", "age"), ("k2", "basicinfo", None)]).collect())
+    assert got == [(1, *CELLS[1]), (2, *CELLS[4])]
