@@ -50,17 +50,24 @@ def select_columns(cells: DataFrame, columns: list[tuple[str, str | None]]) -> D
     return cells.where(cond)
 
 
-def range_scan(cells: DataFrame, start: str | None = None, stop: str | None = None) -> DataFrame:
+def range_scan(
+    cells: DataFrame,
+    start: str | None = None,
+    stop: str | None = None,
+    columns: list[tuple[str, str | None]] | None = None,
+) -> DataFrame:
     """Visible cells of rows with `start <= row_key < stop` (None or '' means unbounded).
 
-    The bounds are plain comparisons on `row_key`, so they reach the Parquet scan and
-    skip row groups of a table stored in row-key order.
+    The bounds (and the column selection, when given) are plain comparisons, so they reach
+    the Parquet scan and skip row groups of a table stored in row-key order.
     """
     k = F.col("row_key")
     if start:
         cells = cells.where(k >= F.lit(start))
     if stop:
         cells = cells.where(k < F.lit(stop))
+    if columns:
+        cells = select_columns(cells, columns)
     return latest_cells(cells)
 
 

@@ -36,12 +36,14 @@ def lookup_join(
     how: str = "inner",
     strategy: str = "auto",
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    order_by: list[str] | None = None,
 ) -> DataFrame:
     """Join `fact` to a one-row-per-key `dim` on the `on` columns.
 
     strategy: "auto" lets adaptive execution pick broadcast or sort-merge from measured
     sizes; "broadcast" first checks that `dim` has at most `broadcast_rows` rows (reading
     no more than that) and falls back to "auto" beyond it; "merge" forces a sort-merge join.
+    With `order_by`, the result is globally sorted on those columns (ties kept).
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -54,7 +56,8 @@ def lookup_join(
         right = dim
     else:
         raise ValueError("strategy must be 'auto', 'broadcast' or 'merge'")
-    return fact.join(right, on=on, how=how)
+    joined = fact.join(right, on=on, how=how)
+    return joined.orderBy(*order_by) if order_by else joined
 
 
 def unmatched(fact: DataFrame, dim: DataFrame, on: list[str]) -> DataFrame:

@@ -23,13 +23,17 @@ def total_sort(df: DataFrame, order: list[str | Column]) -> DataFrame:
     return df.orderBy(*order)
 
 
-def secondary_sort(df: DataFrame, keys: list[str], values: list[str | Column]) -> DataFrame:
+def secondary_sort(
+    df: DataFrame, keys: list[str], values: list[str | Column], partitions: int | None = None
+) -> DataFrame:
     """Sorted by `keys` then `values`, with every key wholly inside one partition.
 
     Range partitioning on the keys alone keeps each key in one task and one output file,
-    while the partitions still follow key order.
+    while the partitions still follow key order. `partitions` sets their number (default:
+    the session's shuffle partitions, coalesced by adaptive execution).
     """
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys, *values)
+    placed = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    return placed.sortWithinPartitions(*keys, *values)
 
 
 def bucket_of(value: str | Column, bounds: tuple[int, ...] = DEFAULT_BUCKET_BOUNDS) -> Column:

@@ -352,3 +352,14 @@ def test_cells_api_variants(spark, cells):
     assert _rows(C.delete_cells(cells, deletes)) == _visible(3, 4, 5, 6)
     got = sorted(tuple(r) for r in C.get_cells(cells, [("k1", "f1", "age"), ("k2", "basicinfo", None)]).collect())
     assert got == [(1, *CELLS[1]), (2, *CELLS[4])]
+
+
+def test_range_scan_with_columns_and_sorted_lookup(spark, cells):
+    got = _rows(C.range_scan(cells, "k1", "k2", columns=[("basicinfo", "name")]))
+    assert got == _visible(3)
+    from recordflow.operators.joins import lookup_join
+
+    fact = spark.createDataFrame([(2, 9), (1, 5), (2, 1)], "k INT, v INT")
+    dim = spark.createDataFrame([(1, "a"), (2, "b")], "k INT, name STRING")
+    rows = lookup_join(fact, dim, ["k"], order_by=["k", "v"]).collect()
+    assert [(r["k"], r["v"], r["name"]) for r in rows] == [(1, 5, "a"), (2, 1, "b"), (2, 9, "b")]
