@@ -17,6 +17,7 @@ from recordflow.functions.logtime import (
     with_log_time,
 )
 from recordflow.operators.sketches import approx_distinct_by
+from recordflow.operators.words import top_k
 from recordflow.plans.common import table, table_path
 from recordflow.sources.warehouse import leading_columns, read_table, register_table
 
@@ -78,6 +79,15 @@ SELECT status, count(*) AS requests, CAST(coalesce(sum(body_bytes), 0) AS BIGINT
 FROM access_log GROUP BY status
 """
 
+LOG_TOP_PATHS_SQL = """
+WITH p AS (
+  SELECT split_part(split_part(request, ' ', 2), '?', 1) AS path, body_bytes
+  FROM access_log WHERE len(string_split(request, ' ')) >= 2),
+c AS (SELECT path, count(*) AS requests, CAST(coalesce(sum(body_bytes), 0) AS BIGINT) AS bytes FROM p GROUP BY path)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, path) AS INTEGER) AS rank, path, requests, bytes
+FROM c ORDER BY requests DESC, path LIMIT 100
+"""
+
 STUDENT_LEADING_COLUMNS_SQL = "SELECT CAST(id AS VARCHAR) AS col1, name AS col2 FROM student"
 
 
@@ -176,6 +186,25 @@ def approx_distinct_addrs_per_day(spark: SparkSession, data_dir: str) -> DataFra
     return per_day.where(F.col("_readable") > 0).select("day", "requests", "addrs")
 
 
+def request_path(request: str = "request") -> F.Column:
+    """The path of a `METHOD path PROTOCOL` request line, without its query string.
+
+    Null when the request has no second space-separated field.
+    """
+    target = F.get(F.split(F.col(request), " ", -1), 1)
+    return F.substring_index(target, "?", 1)
+
+
+def log_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most requested paths (query strings removed) with requests and bytes.
+
+    Counts are partially aggregated per task before the shuffle, so a very popular path
+    or a client sending a tenth of all requests is reduced early; only 100 rows are kept.
+    """
+    per_path = traffic(_log(spark, data_dir).where(request_path().isNotNull()), request_path().alias("path"))
+    return top_k(per_path, 100, [F.col("requests").desc(), F.col("path").asc()])
+
+
 def student_leading_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first two columns of the student table, read through the session catalog."""
     register_table(spark, "student", table_path(data_dir, "student"))
