@@ -52,17 +52,26 @@ def _width_ok(n: Column, kind: RecordKind) -> Column:
     return ok
 
 
+def _checks(parts: Column, kind: RecordKind) -> Column:
+    """Whether a field array has an accepted width and every numeric field parses."""
+    ok = _width_ok(F.size(parts), kind)
+    for i, (_, t) in enumerate(kind.columns):
+        if t != "string":
+            ok = ok & _PARSERS[t](field(parts, i)).isNotNull()
+    return ok
+
+
 def parse_records(lines: DataFrame, kind: RecordKind, line: str = "line") -> DataFrame:
-    """All columns of `lines`, the typed fields of `kind`, `fits` (field count accepted) and `valid`."""
+    """All columns of `lines`, the typed fields of `kind`, `fits` (field count accepted) and `valid`.
+
+    `valid` binds the split line once inside a lambda: Catalyst moves filters on it into
+    the scan stage, where each reference to the fields would otherwise split the line again.
+    """
     parts = fields(line)
     typed = [_PARSERS[t](field(parts, i)).alias(name) for i, (name, t) in enumerate(kind.columns)]
-    staged = lines.select("*", F.size(parts).alias("_n"), *typed)
-    fits = _width_ok(F.col("_n"), kind)
-    valid = fits
-    for name, t in kind.columns:
-        if t != "string":
-            valid = valid & F.col(name).isNotNull()
-    return staged.select(*lines.columns, *[n for n, _ in kind.columns], fits.alias("fits"), valid.alias("valid"))
+    fits = _width_ok(F.size(parts), kind)
+    valid = F.exists(F.array(parts), lambda p: _checks(p, kind))
+    return lines.select(*lines.columns, *typed, fits.alias("fits"), valid.alias("valid"))
 
 
 def valid_records(lines: DataFrame, kind: RecordKind, keep: tuple[str, ...] = ("line_id",), on_error: str = "drop") -> DataFrame:
