@@ -214,14 +214,19 @@ def apply_ops(cells: DataFrame, ops: DataFrame, bucket_ms: int = DEFAULT_BUCKET_
     return decided.where(last_delete.isNull() | (F.col("op_id") > last_delete)).select(*CELL_COLUMNS)
 
 
-def copy_columns(source: DataFrame, target: DataFrame, columns: list[tuple[str, str | None]]) -> DataFrame:
+def copy_columns(
+    source: DataFrame, target: DataFrame | None, columns: list[tuple[str, str | None]]
+) -> DataFrame:
     """Copy the visible cells of `columns` of every source row into `target`.
 
     Row key and version are kept; a copied cell replaces the target version with the same
     coordinate and ts, other target versions stay. Rows without the column contribute
-    nothing. Returns every version of the merged target.
+    nothing. Returns every version of the merged target, or only the copied cells when
+    `target` is None.
     """
     copied = latest_cells(select_columns(source, columns)).select(*CELL_COLUMNS, F.lit(1).cast("bigint").alias("_order"))
+    if target is None:
+        return copied.drop("_order")
     kept = target.select(*CELL_COLUMNS, F.lit(0).cast("bigint").alias("_order"))
     return last_writes(kept.unionByName(copied))
 

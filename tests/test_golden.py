@@ -363,3 +363,7 @@ def test_range_scan_with_columns_and_sorted_lookup(spark, cells):
     dim = spark.createDataFrame([(1, "a"), (2, "b")], "k INT, name STRING")
     rows = lookup_join(fact, dim, ["k"], order_by=["k", "v"]).collect()
     assert [(r["k"], r["v"], r["name"]) for r in rows] == [(1, 5, "a"), (2, 1, "b"), (2, 9, "b")]
+
+
+def test_copy_columns_without_target(spark, cells):
+    assert _rows(C.copy_columns(cells, None, [("basicinfo", "name")])) == _visible(3, 5)
