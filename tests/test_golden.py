@@ -367,3 +367,15 @@ def test_range_scan_with_columns_and_sorted_lookup(spark, cells):
 
 def test_copy_columns_without_target(spark, cells):
     assert _rows(C.copy_columns(cells, None, [("basicinfo", "name")])) == _visible(3, 5)
+
+
+def test_text_reader_line_breaks_and_hidden_files(spark, tmp_path):
+    from recordflow.sources.lines import read_text_lines
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.txt").write_bytes(b"one\r\ntwo\rthree\n\nfour")
+    (folder / "_SUCCESS").write_bytes(b"skip\n")
+    (folder / ".hidden").write_bytes(b"skip\n")
+    got = sorted(r["line"] for r in read_text_lines(spark, str(folder)).collect())
+    assert got == ["", "four", "one", "three", "two"]
