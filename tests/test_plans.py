@@ -90,3 +90,13 @@ def test_cluster_settings_size_partitions_from_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(cluster_settings(1)["spark.sql.shuffle.partitions"]) == 200
+
+
+def test_scratch_folders_live_under_the_checkpoint_dir(spark):
+    from recordflow.session import new_scratch_dir, scratch_root
+
+    root = spark.conf.get("spark.checkpoint.dir")
+    # Spark keeps checkpoints in a per-application folder inside the configured one.
+    assert root.rstrip("/").split(":")[-1] + "/" in scratch_root(spark)
+    first, second = new_scratch_dir(spark, "x"), new_scratch_dir(spark, "x")
+    assert first != second and first.startswith(scratch_root(spark))
