@@ -233,8 +233,19 @@ def copy_columns(
     return last_writes(kept.unionByName(copied))
 
 
-def cells_to_rows(cells: DataFrame) -> DataFrame:
-    """One record per row key: `row_key, cells` mapping `family:qualifier` to the visible value."""
+def report_line() -> Column:
+    """Printed form of a cell: family *** qualifier *** value *** ts (ts in plain decimal)."""
+    return F.concat_ws(" *** ", "family", "qualifier", "value", F.col("ts").cast("string"))
+
+
+def cells_to_rows(cells: DataFrame, columns: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """One record per row key: `row_key, cells` mapping `family:qualifier` to the visible value.
+
+    With `columns` (output name -> (family, qualifier)) the record is flat instead, one
+    column per name, as `named_columns`.
+    """
+    if columns:
+        return named_columns(cells, columns)
     visible = latest_cells(cells)
     entry = F.struct(F.concat_ws(":", "family", "qualifier").alias("k"), F.col("value").alias("v"))
     return visible.groupBy("row_key").agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))

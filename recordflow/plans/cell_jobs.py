@@ -15,7 +15,6 @@ from recordflow.operators.sorts import checkpoint_sorted, with_positions
 from recordflow.operators.words import top_k
 from recordflow.plans.common import table, table_path
 from recordflow.session import new_scratch_dir
-from recordflow.sources.sinks import as_text
 
 # The student's name and age columns, read by the named-row and name-copy jobs.
 NAME_COLUMN = ("basicinfo", "name")
@@ -185,8 +184,7 @@ def cells_scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visible cell in scan order with its position and printed report line."""
     visible = C.latest_cells(_student(spark, data_dir))
     staged = checkpoint_sorted(visible.orderBy(*C.COORDINATE))
-    line = F.concat_ws(" *** ", "family", "qualifier", "value", as_text("ts"))
-    return with_positions(staged).select("pos", *C.CELL_COLUMNS, line.alias("line"))
+    return with_positions(staged).select("pos", *C.CELL_COLUMNS, C.report_line().alias("line"))
 
 
 def cells_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -379,3 +379,10 @@ def test_text_reader_line_breaks_and_hidden_files(spark, tmp_path):
     (folder / ".hidden").write_bytes(b"skip\n")
     got = sorted(r["line"] for r in read_text_lines(spark, str(folder)).collect())
     assert got == ["", "four", "one", "three", "two"]
+
+
+def test_cells_to_rows_with_named_columns_and_report_line(spark, cells):
+    flat = C.cells_to_rows(cells, {"name": ("basicinfo", "name")})
+    assert sorted(tuple(r) for r in flat.collect()) == [("k1", "Ann"), ("k10", None), ("k2", "Cy"), ("k3", None)]
+    line = C.latest_cells(cells).where("row_key = 'k2'").select(C.report_line()).first()[0]
+    assert line == "basicinfo *** name *** Cy *** 3"
