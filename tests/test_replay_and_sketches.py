@@ -51,7 +51,7 @@ def random_log(seed: int):
     return cells, ops
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
+@pytest.mark.parametrize("seed", [1, 2, 3, 4, 5])
 @pytest.mark.parametrize("bucket_ms", [7, 50, 1_000_000])
 def test_apply_ops_equals_one_at_a_time_replay(spark, seed, bucket_ms):
     cells, ops = random_log(seed)
@@ -59,6 +59,19 @@ def test_apply_ops_equals_one_at_a_time_replay(spark, seed, bucket_ms):
     assert sorted(tuple(r) for r in got.collect()) == replay(cells, ops)
 
 
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_batch_put_and_delete_equal_replays_of_only_puts_or_deletes(spark, seed):
+    cells, ops = random_log(seed)
+    stored = spark.createDataFrame(cells, C.CELL_SCHEMA)
+    log = spark.createDataFrame(ops, OPS_SCHEMA)
+    puts = [o for o in ops if o[1] == "put"]
+    deletes = [o for o in ops if o[1] == "delete"]
+    got_put = sorted(tuple(r) for r in C.put_cells(stored, log.where("op = 'put'")).collect())
+    assert got_put == replay(cells, puts)
+    got_delete = sorted(tuple(r) for r in C.delete_cells(stored, log.where("op = 'delete'")).collect())
+    assert got_delete == replay(cells, deletes)
+
+
 def test_positions_follow_the_order_across_partitions(spark):
     df = spark.range(0, 5000).selectExpr("CAST(id % 97 AS INT) AS v", "id")
     staged = checkpoint_sorted(df.repartition(7).orderBy("v", "id"))
