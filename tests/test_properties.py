@@ -127,3 +127,45 @@ def test_log_time_rule(spark, batch):
     ).orderBy("i").collect()
     assert [r["n"] for r in rows] == [python_log_time(x) for x in batch]
     assert [r["text_check"] for r in rows] == [r["value_check"] for r in rows]
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.integers(0, 6), st.integers(0, 100)), min_size=1, max_size=40),
+    st.lists(st.tuples(st.integers(0, 6), st.integers(0, 100), st.text("ab", max_size=2)), max_size=20),
+)
+def test_lookup_join_never_adds_fact_rows(spark, facts, dims):
+    from recordflow.operators.joins import lookup_join, one_row_per_key
+
+    fact = spark.createDataFrame(facts, "k INT, v INT")
+    dim = one_row_per_key(spark.createDataFrame(dims, "k INT, seq INT, name STRING"), ["k"], ["seq"])
+    assert lookup_join(fact, dim.drop("seq"), ["k"], how="left").count() == len(facts)
+    assert lookup_join(fact, dim.drop("seq"), ["k"]).count() == sum(1 for k, _ in facts if k in {d[0] for d in dims})
+
+
+CELL = st.tuples(st.sampled_from(["r1", "r2"]), st.sampled_from(["f"]), st.sampled_from(["a", "b"]),
+                 st.integers(0, 20), st.sampled_from(["x", "y", ""]))
+
+
+@SETTINGS
+@given(st.lists(CELL, max_size=30), st.lists(CELL, min_size=1, max_size=5), st.integers(0, 20))
+def test_put_then_get_returns_the_put_and_deletes_uncover_nothing(spark, stored, puts, bound):
+    from recordflow.operators import cells as C
+
+    # Copies must agree: keep one value per coordinate and version, as the tables promise.
+    stored = list({c[:4]: c for c in stored}.values())
+    table = spark.createDataFrame(stored, C.CELL_SCHEMA)
+    newest = [(r, f, q, 100 + i, v) for i, (r, f, q, _, v) in enumerate(puts)]
+    put = spark.createDataFrame([(i, *c) for i, c in enumerate(newest)], "op_id BIGINT, " + C.CELL_SCHEMA)
+    visible = {(r["row_key"], r["family"], r["qualifier"]): (r["ts"], r["value"])
+               for r in C.latest_cells(C.put_cells(table, put)).collect()}
+    last = {}
+    for r, f, q, ts, v in newest:
+        last[(r, f, q)] = (ts, v)
+    for coordinate, version in last.items():
+        assert visible[coordinate] == version
+    deletes = spark.createDataFrame([(r, f, q, bound) for r, f, q, _, _ in stored],
+                                    "row_key STRING, family STRING, qualifier STRING, ts BIGINT")
+    left = C.delete_cells(table, deletes).collect()
+    assert all(r["ts"] > bound for r in left)
+    assert len(left) == sum(1 for c in stored if c[3] > bound)
