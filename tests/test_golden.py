@@ -386,3 +386,26 @@ def test_cells_to_rows_with_named_columns_and_report_line(spark, cells):
     assert sorted(tuple(r) for r in flat.collect()) == [("k1", "Ann"), ("k10", None), ("k2", "Cy"), ("k3", None)]
     line = C.latest_cells(cells).where("row_key = 'k2'").select(C.report_line()).first()[0]
     assert line == "basicinfo *** name *** Cy *** 3"
+
+
+def test_small_operators(spark, tmp_path):
+    from recordflow.operators.words import sum_by_key
+    from recordflow.sources.cells import read_cells
+    from recordflow.sources.sinks import format_records
+
+    lines = make_lines(spark, ["7 Lima", "u1 Ann 7", "junk", "8 New York", "a  b"])
+    routed = R.route_records(lines, [R.CITY, R.USER])
+    assert [tuple(r) for r in routed["city"].collect()] == [(1, 7, "Lima")]
+    assert [tuple(r) for r in routed["user"].collect()] == [(2, "u1", "Ann", 7)]
+    with pytest.raises(ValueError, match="same field count"):
+        R.route_records(lines, [R.CITY, R.PAIR])
+    assert [r["line_id"] for r in R.filter_field_count(lines, 3).orderBy("line_id").collect()] == [2, 4, 5]
+
+    df = spark.createDataFrame([("a", 2), ("a", 2**31 - 1), ("b", -1)], "k STRING, v INT")
+    assert {r["k"]: r["total"] for r in sum_by_key(df, ["k"], "v").collect()} == {"a": 2**31 + 1, "b": -1}
+    rows = format_records(spark.createDataFrame([(1, None)], "a BIGINT, b STRING"), "%s\t%s", ["a", "b"]).collect()
+    assert rows[0]["value"] == "1\tnull"
+
+    location = write_table(spark.createDataFrame(CELLS, C.CELL_SCHEMA), tmp_path, "cells")
+    assert read_cells(spark, location, latest=False).count() == 6
+    assert read_cells(spark, location).count() == 5
