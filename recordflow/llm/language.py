@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.common import documents, text_of
+from recordflow.llm.hashing import piece_hashes
 
 # Label of texts without letters.
 UNDETERMINED = "und"
@@ -65,12 +66,7 @@ def find_words(texts: list[str]) -> Words:
     begins = np.cumsum([1] + [len(t) + 1 for t in texts])
     text = np.searchsorted(begins, starts, "right") - 1
 
-    # A word's hash is a polynomial in an odd number, so that sums over all codes give it.
-    with np.errstate(over="ignore"):
-        powers = np.cumprod(np.full(len(codes), 0x9E3779B97F4A7C15, np.uint64))
-        inverse = np.cumprod(np.full(len(codes), pow(0x9E3779B97F4A7C15, -1, 2**64), np.uint64))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers)])
-        hashes = (sums[ends] - sums[starts]) * inverse[starts]
+    hashes = piece_hashes(codes, starts, ends)
     hashes, at, distinct = np.unique(hashes, return_index=True, return_inverse=True)
 
     # The distinct words one after the other, each with a 0 at both ends.
