@@ -44,14 +44,13 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     only lose their exact repeats.
     """
     dropped = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    kept = docs.join(store(dropped, "near-duplicates"), docs["doc_id"] == F.col("dropped_id"), "left_anti")
-    repeats = store(
-        kept.groupBy("doc_id", F.md5("text").alias("text_hash")).count().where("count > 1").select("doc_id", "text_hash"),
-        "repeated-rows")
-    repeats = repeats.select(F.col("doc_id").alias("repeated_id"), F.col("text_hash").alias("repeated_hash"))
-    again = kept["doc_id"].eqNullSafe(F.col("repeated_id")) & F.md5(kept["text"]).eqNullSafe(F.col("repeated_hash"))
-    once = kept.join(repeats, again, "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeats, again, "left_anti").unionByName(once)
+    dropped = store(dropped, "near-duplicates")
+    repeats = docs.groupBy(F.col("doc_id").alias("repeated_id"), F.md5("text").alias("repeated_hash")).count()
+    repeats = store(repeats.where("count > 1").drop("count"), "repeated-rows")
+    again = docs["doc_id"].eqNullSafe(F.col("repeated_id")) & F.md5(docs["text"]).eqNullSafe(F.col("repeated_hash"))
+    once = docs.join(repeats, again, "left_semi").dropDuplicates(["doc_id", "text"])
+    rows = docs.join(repeats, again, "left_anti").unionByName(once)
+    return rows.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
