@@ -30,7 +30,7 @@ UNDETERMINED = "und"
 NGRAMS = (2, 3, 4)
 BUCKETS = 1 << 16
 # Characters handled at once; a longer text is handled alone, whole.
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 500_000
 
 RESULT = "lang STRING, score DOUBLE, spans ARRAY<STRUCT<lang: STRING, first: INT, words: INT>>"
 

@@ -29,7 +29,7 @@ SKETCH_BITS = 2048
 # Sets of one block; two blocks are compared in one task.
 BLOCK = 512
 # Bytes of text that are split into words at once; a longer text is handled alone, whole.
-BYTES_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 250_000
 
 _draw = np.random.default_rng(2024)
 FACTORS = _draw.integers(0, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
