@@ -168,7 +168,8 @@ def apply_ops(cells: DataFrame, ops: DataFrame, bucket_ms: int = DEFAULT_BUCKET_
     """
     stored = cells.select(*COORDINATE, "ts", "value", F.lit(-1).cast("bigint").alias("op_id"))
     puts = ops.where(F.col("op") == "put").select(*COORDINATE, "ts", "value", "op_id")
-    writes = stored.unionByName(puts)
+    # A version without a ts stands last: only a delete of all versions reaches it.
+    writes = stored.unionByName(puts).withColumn("at", F.coalesce("ts", F.lit(MAX_TS)))
     dels = ops.where(F.col("op") == "delete").select(
         *COORDINATE, F.coalesce("ts", F.lit(MAX_TS)).alias("bound"), "op_id"
     )
@@ -178,7 +179,7 @@ def apply_ops(cells: DataFrame, ops: DataFrame, bucket_ms: int = DEFAULT_BUCKET_
     del_buckets = dels.groupBy(*COORDINATE, _bucket(F.col("bound"), bucket_ms).alias("b")).agg(
         F.max("op_id").alias("m")
     )
-    write_buckets = writes.select(*COORDINATE, _bucket(F.col("ts"), bucket_ms).alias("b")).distinct()
+    write_buckets = writes.select(*COORDINATE, _bucket(F.col("at"), bucket_ms).alias("b")).distinct()
     marks = write_buckets.select(*COORDINATE, "b", F.lit(None).cast("bigint").alias("m")).unionByName(del_buckets)
     later = Window.partitionBy(*COORDINATE).orderBy(F.col("b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
@@ -190,10 +191,10 @@ def apply_ops(cells: DataFrame, ops: DataFrame, bucket_ms: int = DEFAULT_BUCKET_
     # Deletes reaching a version from its own bucket: running max in descending position,
     # deletes before writes at an equal position since a bound reaches its own ts.
     events = (
-        writes.select(*COORDINATE, F.col("ts").alias("at"), F.lit(1).alias("kind"), "op_id", "value")
+        writes.select(*COORDINATE, "at", "ts", F.lit(1).alias("kind"), "op_id", "value")
         .unionByName(
             dels.select(
-                *COORDINATE, F.col("bound").alias("at"), F.lit(0).alias("kind"), "op_id",
+                *COORDINATE, F.col("bound").alias("at"), F.lit(None).cast("bigint").alias("ts"), F.lit(0).alias("kind"), "op_id",
                 F.lit(None).cast("string").alias("value"),
             )
         )
@@ -206,7 +207,7 @@ def apply_ops(cells: DataFrame, ops: DataFrame, bucket_ms: int = DEFAULT_BUCKET_
     reached = events.withColumn("own", F.max(F.when(F.col("kind") == 0, F.col("op_id"))).over(within))
     last = (
         reached.where(F.col("kind") == 1)
-        .groupBy(*COORDINATE, "b", F.col("at").alias("ts"))
+        .groupBy(*COORDINATE, "b", "ts")
         .agg(F.max(F.struct("op_id", "value", "own")).alias("_w"))
         .select(*COORDINATE, "b", "ts", "_w.op_id", "_w.value", "_w.own")
     )

@@ -12,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that `strategy="broadcast"` ships to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def one_row_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
     """One row per key: the row with the greatest `order_by` values (then other columns).
@@ -35,27 +32,22 @@ def lookup_join(
     on: list[str],
     how: str = "inner",
     strategy: str = "auto",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     order_by: list[str] | None = None,
 ) -> DataFrame:
     """Join `fact` to a one-row-per-key `dim` on the `on` columns.
 
     strategy: "auto" lets adaptive execution pick broadcast or sort-merge from measured
-    sizes; "broadcast" first checks that `dim` has at most `broadcast_rows` rows (reading
-    no more than that) and falls back to "auto" beyond it; "merge" forces a sort-merge join.
+    sizes; "merge" forces a sort-merge join.
     With `order_by`, the result is globally sorted on those columns (ties kept).
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    if strategy == "broadcast":
-        small = dim.limit(broadcast_rows + 1).count() <= broadcast_rows
-        right = F.broadcast(dim) if small else dim
-    elif strategy == "merge":
+    if strategy == "merge":
         right = dim.hint("merge")
     elif strategy == "auto":
         right = dim
     else:
-        raise ValueError("strategy must be 'auto', 'broadcast' or 'merge'")
+        raise ValueError("strategy must be 'auto' or 'merge'")
     joined = fact.join(right, on=on, how=how)
     return joined.orderBy(*order_by) if order_by else joined
 

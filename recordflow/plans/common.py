@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.sources.lines import read_line_table
@@ -32,8 +34,9 @@ def strict_outcome(spark: SparkSession, run) -> DataFrame:
     try:
         rows = run()
         return spark.createDataFrame([("strict", "ok", rows, None)], schema)
-    except Exception as exc:  # the job's own failure is the reported outcome
-        text = str(exc)
-        marker = text.find("malformed ")
-        message = (text[marker:] if marker >= 0 else text).split("\n")[0].split(" SQLSTATE")[0]
-        return spark.createDataFrame([("strict", "failed", None, message[:500])], schema)
+    except Exception as exc:
+        found = re.search(r"malformed [^\n]*", str(exc))
+        if not found:  # only a malformed line is an outcome of the validation
+            raise
+        message = re.sub(r" SQLSTATE: \w+$", "", found[0])
+        return spark.createDataFrame([("strict", "failed", None, message)], schema)

@@ -178,6 +178,7 @@ def order_enrichment_files(
                 "customer": R.rejected_lines(customer_lines, R.CUSTOMER),
             },
             rejects,
+            replace=True,
         )
     enriched = enrich_orders(orders(order_lines, on_error), current_customers(customers(customer_lines, on_error)))
     ordered = enriched.orderBy("cust_id", "order_id")

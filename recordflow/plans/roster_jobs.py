@@ -102,7 +102,7 @@ def user_city_files(spark: SparkSession, source: str, destination: str, rejects:
     check_output_is_not_input(lines, destination)
     city_flag = R.parse_records(lines, R.CITY).select("line_id", "path", "line", F.col("valid").alias("city_ok"))
     rejected = R.parse_records(city_flag, R.USER).where(~F.col("city_ok") & ~F.col("valid"))
-    set_aside({"roster": rejected.select("line_id", "path", "line")}, rejects)
+    set_aside({"roster": rejected.select("line_id", "path", "line")}, rejects, replace=True)
     result = users_with_city(users(lines), current_cities(cities(lines)))
     staged = checkpoint_sorted(result.withColumn("line", user_city_line()))
     write_text(staged.select(F.col("line").alias("value")), destination, mode="overwrite")

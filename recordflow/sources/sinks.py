@@ -9,19 +9,20 @@ spaces pass through unchanged.
 from __future__ import annotations
 
 import logging
-from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger("recordflow")
 
 
-def _split_uri(uri: str) -> tuple[str, str, str]:
-    parsed = urlparse(uri)
-    scheme = parsed.scheme or "file"
-    path = parsed.path if parsed.scheme else uri
-    return scheme, parsed.netloc, path.rstrip("/") or "/"
+def _qualified(spark: SparkSession, path: str, encoded: bool = False) -> str:
+    """The full name of a path: with its file system, `..` resolved, nothing encoded."""
+    jvm = spark._jvm
+    parsed = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path) if encoded else path)
+    file_system = parsed.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    uri = file_system.makeQualified(parsed).toUri().normalize()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}".rstrip("/")
 
 
 def check_output_is_not_input(df: DataFrame, destination: str, *more: DataFrame) -> None:
@@ -30,11 +31,12 @@ def check_output_is_not_input(df: DataFrame, destination: str, *more: DataFrame)
     Call it with the job's source DataFrames before any checkpoint: a checkpointed
     DataFrame no longer lists the files it came from.
     """
-    d_scheme, d_host, d_path = _split_uri(destination)
-    files = [f for frame in (df, *more) for f in frame.inputFiles()]
-    for f in files:
-        scheme, host, path = _split_uri(f)
-        if (scheme, host) == (d_scheme, d_host) and (path == d_path or path.startswith(d_path + "/")):
+    spark = df.sparkSession
+    out = _qualified(spark, destination)
+    folders = {f.rpartition("/")[0]: f for frame in (df, *more) for f in frame.inputFiles()}
+    for folder, f in folders.items():
+        held = _qualified(spark, folder, encoded=True)
+        if f"{held}/".startswith(f"{out}/") or _qualified(spark, f, encoded=True) == out:
             raise ValueError(f"output folder {destination} holds input file {f}")
 
 
@@ -85,10 +87,11 @@ def write_line_files(
     write_text(ordered.select("line", "path"), destination, mode=mode, partition_by=["path"])
 
 
-def set_aside(rejects: dict[str, DataFrame], location: str | None) -> dict[str, int]:
+def set_aside(rejects: dict[str, DataFrame], location: str | None, replace: bool = False) -> dict[str, int]:
     """Write each kind's rejected lines under `location/<kind>` and return their counts.
 
-    `location/<kind>` must not exist yet: nothing already stored is replaced. The count is
+    `location/<kind>` must not exist yet, unless `replace` is set, as jobs do that replace
+    their output on a rerun; a location that holds an input is refused. The count is
     observed while the lines are written, so they are computed once. With no location the
     lines are only counted.
     """
@@ -98,7 +101,9 @@ def set_aside(rejects: dict[str, DataFrame], location: str | None) -> dict[str,
             counts[kind] = df.count()
         else:
             seen = Observation(f"rejected {kind} lines")
-            df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(f"{location}/{kind}")
+            mode = "overwrite" if replace else "errorifexists"
+            check_output_is_not_input(df, f"{location}/{kind}")
+            df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode(mode).parquet(f"{location}/{kind}")
             counts[kind] = seen.get["n"]
         log.info("set aside %d invalid %s lines", counts[kind], kind)
     return counts

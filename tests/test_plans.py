@@ -41,15 +41,7 @@ def test_lookup_join_strategies(spark, sf):
     orders = order_jobs.orders(spark.read.parquet(f"{sf}/purchase_lines.parquet"))
     current = order_jobs.current_customers(order_jobs.customers(spark.read.parquet(f"{sf}/buyer_lines.parquet")))
     dim = current.select("cust_id", "name")
-    assert "BroadcastHashJoin" in plan_of(lookup_join(orders, dim, ["cust_id"], strategy="broadcast"))
     assert "SortMergeJoin" in plan_of(lookup_join(orders, dim, ["cust_id"], strategy="merge"))
-    # A dimension above the row bound is not broadcast on request.
-    big = lookup_join(orders, dim, ["cust_id"], strategy="broadcast", broadcast_rows=10)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" not in plan_of(big.select("*"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.mark.parametrize(
