@@ -42,6 +42,12 @@ WITH {VISIBLE_SQL}
 SELECT * FROM visible WHERE row_key >= '{MARCH_2024[0]}' AND row_key < '{MARCH_2024[1]}'
 """
 
+CELLS_RANGE_SCAN_COLUMNS_SQL = f"""
+WITH {VISIBLE_SQL}
+SELECT * FROM visible WHERE row_key >= '{MARCH_2024[0]}' AND row_key < '{MARCH_2024[1]}'
+  AND (family, qualifier) IN (('basicinfo', 'name'), ('f1', 'age'))
+"""
+
 CELLS_BULK_GET_SQL = f"""
 WITH {VISIBLE_SQL}
 SELECT g.op_id, v.row_key, v.family, v.qualifier, v.ts, v.value
@@ -192,6 +198,11 @@ def cells_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.range_scan(_student(spark, data_dir), *MARCH_2024)
 
 
+def cells_range_scan_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible names and ages of the students registered in March 2024."""
+    return C.range_scan(_student(spark, data_dir), *MARCH_2024, columns=[("basicinfo", "name"), ("f1", "age")])
+
+
 def cells_bulk_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every get request of the log answered with the visible cells it names."""
     gets = _ops(spark, table_path(data_dir, "cell_ops"), "get").select("op_id", "row_key", "family", "qualifier")
