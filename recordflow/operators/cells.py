@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.sources.sinks import check_output_is_not_input
+from recordflow.sources.sinks import check_output_is_not_input, written
 
 COORDINATE = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
@@ -85,7 +85,7 @@ def get_cells(cells: DataFrame, requests: DataFrame | list[tuple[str, str, str |
         requests = cells.sparkSession.createDataFrame(
             rows, "op_id BIGINT, row_key STRING, family STRING, qualifier STRING"
         )
-    wanted = requests.select("row_key", "family").distinct()
+    wanted = requests.select("row_key", "family")
     visible = latest_cells(cells.join(wanted, ["row_key", "family"], "left_semi"))
     by_column = requests.where(F.col("qualifier").isNotNull()).join(visible, COORDINATE)
     by_family = requests.where(F.col("qualifier").isNull()).drop("qualifier").join(visible, ["row_key", "family"])
@@ -140,7 +140,7 @@ def delete_cells(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     A null ts removes all versions. No marker is kept, so cells written later are not
     hidden. Returns every remaining version.
     """
-    bounds = delete_bounds(deletes)
+    bounds = written(delete_bounds(deletes), "delete-bounds")
     v = versions(cells).alias("c")
     b = bounds.alias("d")
     cond = [F.col(f"c.{k}") == F.col(f"d.{k}") for k in COORDINATE] + [F.col("c.ts") <= F.col("d.bound")]
@@ -166,6 +166,8 @@ def apply_ops(cells: DataFrame, ops: DataFrame, bucket_ms: int = DEFAULT_BUCKET_
     however hot, is handled by one task, and no version is paired with another bucket's
     deletes. Returns every stored version at the end.
     """
+    # Inside a struct, a null qualifier equals another in joins.
+    cells, ops = (df.withColumn("qualifier", F.struct("qualifier")) for df in (cells, ops))
     stored = cells.select(*COORDINATE, "ts", "value", F.lit(-1).cast("bigint").alias("op_id"))
     puts = ops.where(F.col("op") == "put").select(*COORDINATE, "ts", "value", "op_id")
     # A version without a ts stands last: only a delete of all versions reaches it.
@@ -214,7 +216,8 @@ def apply_ops(cells: DataFrame, ops: DataFrame, bucket_ms: int = DEFAULT_BUCKET_
 
     decided = last.join(carry, [*COORDINATE, "b"], "left")
     last_delete = F.greatest("own", "carry")
-    return decided.where(last_delete.isNull() | (F.col("op_id") > last_delete)).select(*CELL_COLUMNS)
+    return decided.where(last_delete.isNull() | (F.col("op_id") > last_delete)).select(
+        "row_key", "family", "qualifier.qualifier", "ts", "value")
 
 
 def copy_columns(
@@ -234,6 +237,71 @@ def copy_columns(
     return last_writes(kept.unionByName(copied))
 
 
+def compare_column(source: DataFrame, target: DataFrame, column: tuple[str, str]) -> DataFrame:
+    """Rows whose visible cell of `column` differs between two tables.
+
+    `row_key, status, source_ts, source_value, target_ts, target_value`, with status
+    'missing' (only in the source), 'extra' (only in the target) or 'different'. Both tables
+    go through one aggregation per row key, so a row with very many versions is reduced on
+    every task.
+    """
+    cell, none = F.struct("ts", "value"), F.lit(None).cast("struct<ts: bigint, value: string>")
+    sides = select_columns(source, [column]).select("row_key", cell.alias("s"), none.alias("t")).unionByName(
+        select_columns(target, [column]).select("row_key", none.alias("s"), cell.alias("t")))
+    visible = sides.groupBy("row_key").agg(F.max("s").alias("s"), F.max("t").alias("t"))
+    status = F.when(F.col("t").isNull(), "missing").when(F.col("s").isNull(), "extra").otherwise("different")
+    return visible.where(~F.col("s").eqNullSafe(F.col("t"))).select(
+        "row_key", status.alias("status"), F.col("s.ts").alias("source_ts"), F.col("s.value").alias("source_value"),
+        F.col("t.ts").alias("target_ts"), F.col("t.value").alias("target_value"))
+
+
+def value_history(cells: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Periods in which a coordinate held one value: `valid_from, valid_to, value, versions`.
+
+    Neighbouring versions of equal value form one period; `valid_to` is the start of the next
+    one, null for the last. Versions are compared inside time buckets, and one row per bucket
+    carries over what the buckets before and after hold, so a coordinate with a large share of
+    all versions is spread over many tasks.
+    """
+    bucket = [*COORDINATE, "b"]
+    v = versions(cells).withColumn("b", _bucket(F.col("ts"), bucket_ms))
+    buckets = Window.partitionBy(*COORDINATE).orderBy("b")
+    inside = Window.partitionBy(*bucket).orderBy("ts")
+
+    ends = v.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("ts", "value")).alias("last"))
+    ahead = ends.select(
+        *bucket, F.lag("last").over(buckets).alias("before"),
+        F.coalesce(F.sum("n").over(buckets.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("skipped"),
+        F.sum("n").over(Window.partitionBy(*COORDINATE)).alias("total"))
+    placed = v.join(written(ahead, "versions-before"), bucket).select(
+        *bucket, "ts", "value", "total", (F.col("skipped") + F.row_number().over(inside)).alias("pos"),
+        F.coalesce(F.lag(F.struct("ts", "value")).over(inside), "before").alias("previous"))
+    changed = F.col("previous").isNull() | ~F.col("previous.value").eqNullSafe(F.col("value"))
+    starts = written(placed.where(changed).drop("previous"), "period-starts")
+
+    firsts = starts.groupBy(*bucket).agg(F.min(F.struct("ts", "pos")).alias("first"))
+    later = written(firsts.select(*bucket, F.lead("first").over(buckets).alias("later")), "periods-after")
+    following = F.coalesce(F.lead(F.struct("ts", "pos")).over(inside), "later")
+    return starts.join(later, bucket).withColumn("next", following).select(
+        *COORDINATE, F.col("ts").alias("valid_from"), F.col("next.ts").alias("valid_to"), "value",
+        (F.coalesce("next.pos", F.col("total") + 1) - F.col("pos")).alias("versions"))
+
+
+def records_to_cells(records: DataFrame, key: str, columns: dict[str, tuple[str, str]], ts: int) -> DataFrame:
+    """One cell of version `ts` per row key and filled column of a flat table.
+
+    `columns` maps a column to its (family, qualifier). Where rows of one key disagree, the
+    greatest value of each column stands; null keys and values give no cell.
+    """
+    one = records.where(F.col(key).isNotNull()).groupBy(F.col(key).cast("string").alias("row_key")).agg(
+        *[F.max(name).cast("string").alias(name) for name in columns])
+    held = F.array(*[
+        F.struct(F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"), F.col(name).alias("value"))
+        for name, (family, qualifier) in columns.items()])
+    return one.select("row_key", F.inline(held)).where("value IS NOT NULL").select(
+        *COORDINATE, F.lit(ts).cast("bigint").alias("ts"), "value")
+
+
 def report_line() -> Column:
     """Printed form of a cell: family *** qualifier *** value *** ts (ts in plain decimal)."""
     return F.concat_ws(" *** ", "family", "qualifier", "value", F.col("ts").cast("string"))

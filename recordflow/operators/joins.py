@@ -3,8 +3,8 @@
 The dimension is first reduced to one row per key (`one_row_per_key`), so a join never
 multiplies fact rows. The default strategy leaves the choice to Spark: adaptive execution
 measures the dimension after its aggregation and broadcasts it only when it is below the
-broadcast threshold; otherwise it runs a sort-merge join whose skewed fact partitions
-(a customer with a tenth of all orders) are split by the skew-join rule.
+broadcast threshold; otherwise it runs a sort-merge join. Its skewed fact partitions (a customer with a tenth of
+all orders) are split when the dimension was written first (see `sinks.written`).
 """
 
 from __future__ import annotations
@@ -54,4 +54,5 @@ def lookup_join(
 
 def unmatched(fact: DataFrame, dim: DataFrame, on: list[str]) -> DataFrame:
     """Fact rows whose key has no row in `dim` (the rows an inner join drops)."""
-    return fact.join(dim.select(*on).distinct(), on=on, how="left_anti")
+    # Repeated keys in `dim` do no harm, and without an aggregation Spark can split hot keys.
+    return fact.join(dim.select(*on), on=on, how="left_anti")

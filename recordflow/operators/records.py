@@ -9,6 +9,8 @@ of failing the job. Strict mode turns the first invalid line into a job failure.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,7 @@ CUSTOMER = RecordKind(
     min_fields=4,
 )
 ORDER = RecordKind("order", (("order_id", "int64"), ("cust_id", "int64"), ("amount", "string")), min_fields=3)
+DATED_ORDER = RecordKind("dated order", (*ORDER.columns, ("order_date", "string")), min_fields=3)
 CITY = RecordKind("city", (("city_id", "int64"), ("city_name", "string")), min_fields=2, max_fields=2)
 USER = RecordKind(
     "user", (("user_id", "string"), ("user_name", "string"), ("city_id", "int64")), min_fields=3, max_fields=3
@@ -108,6 +111,21 @@ def rejected_lines(lines: DataFrame, kind: RecordKind, only_fitting: bool = Fals
     return parsed.where(cond).select("line_id", "path", "line")
 
 
+def is_record(kinds: list[RecordKind], line: str = "line") -> Column:
+    """Whether a line is a valid record of any of the `kinds`."""
+    return F.exists(F.array(fields(line)), lambda parts: reduce(or_, [_checks(parts, kind) for kind in kinds]))
+
+
+def require_records(lines: DataFrame, kind: RecordKind, only_fitting: bool = False) -> None:
+    """Raise ValueError naming the first line, by line_id, that is not a valid `kind` record.
+
+    With `only_fitting`, lines of other field counts are no errors.
+    """
+    bad = rejected_lines(lines, kind, only_fitting).agg(F.min(F.struct("line_id", "line")).alias("first")).first()["first"]
+    if bad:
+        raise ValueError(f"malformed {kind.name} line {bad['line_id']}: {bad['line']}")
+
+
 def filter_field_count(lines: DataFrame, n: int, line: str = "line") -> DataFrame:
     """Lines with exactly `n` space-separated fields; others are dropped silently."""
     return lines.where(F.size(fields(line)) == F.lit(n))

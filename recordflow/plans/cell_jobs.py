@@ -23,6 +23,39 @@ AGE_COLUMN = ("f1", "age")
 # Row keys of students registered in March 2024 (start included, stop excluded).
 MARCH_2024 = ("20240301", "20240401")
 
+# Version given to cells loaded from the student warehouse table: 2025-01-01, in milliseconds.
+LOAD_TS = 1735689600000
+
+STUDENT_CELLS_LOAD_SQL = f"""
+WITH s AS (SELECT CAST(id AS VARCHAR) AS row_key, max(name) AS name, CAST(max(age) AS VARCHAR) AS age
+           FROM student WHERE id IS NOT NULL GROUP BY id)
+SELECT row_key, 'basicinfo' AS family, 'name' AS qualifier, {LOAD_TS} AS ts, name AS value FROM s WHERE name IS NOT NULL
+UNION ALL SELECT row_key, 'f1', 'age', {LOAD_TS}, age FROM s WHERE age IS NOT NULL
+"""
+
+CELLS_COPY_CHECK_SQL = """
+WITH s AS (SELECT row_key, max(ts) AS ts, arg_max(value, ts) AS value FROM student_cells
+           WHERE family = 'basicinfo' AND qualifier = 'name' GROUP BY row_key),
+t AS (SELECT row_key, max(ts) AS ts, arg_max(value, ts) AS value FROM target_cells
+      WHERE family = 'basicinfo' AND qualifier = 'name' GROUP BY row_key)
+SELECT coalesce(s.row_key, t.row_key) AS row_key,
+       CASE WHEN t.row_key IS NULL THEN 'missing' WHEN s.row_key IS NULL THEN 'extra' ELSE 'different' END AS status,
+       s.ts AS source_ts, s.value AS source_value, t.ts AS target_ts, t.value AS target_value
+FROM s FULL JOIN t ON s.row_key = t.row_key
+WHERE s.ts IS DISTINCT FROM t.ts OR s.value IS DISTINCT FROM t.value
+"""
+
+CELLS_VALUE_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT row_key, family, qualifier, ts, value FROM student_cells),
+c AS (SELECT *, CASE WHEN lag(value) OVER (PARTITION BY row_key, family, qualifier ORDER BY ts) = value
+                THEN 0 ELSE 1 END AS change FROM v),
+p AS (SELECT *, sum(change) OVER (PARTITION BY row_key, family, qualifier ORDER BY ts) AS period FROM c)
+SELECT row_key, family, qualifier, min(ts) AS valid_from,
+       lead(min(ts)) OVER (PARTITION BY row_key, family, qualifier ORDER BY period) AS valid_to,
+       any_value(value) AS value, count(*) AS versions
+FROM p GROUP BY row_key, family, qualifier, period
+"""
+
 VISIBLE_SQL = """
 cell_versions AS (SELECT DISTINCT row_key, family, qualifier, ts, value FROM student_cells),
 visible AS (
@@ -293,3 +326,19 @@ def cells_copy_name(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, table_path(data_dir, "student_cells"), table_path(data_dir, "target_cells"), [NAME_COLUMN],
         new_scratch_dir(spark, "cells-copy"),
     )
+
+
+def student_cells_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The student warehouse table stored as cells: a name and an age per student id."""
+    loaded = C.records_to_cells(table(spark, data_dir, "student"), "id", {"name": NAME_COLUMN, "age": AGE_COLUMN}, LOAD_TS)
+    return _stored(spark, loaded, new_scratch_dir(spark, "student-cells"))
+
+
+def cells_copy_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose visible name differs between the student table and the copy's target."""
+    return C.compare_column(_student(spark, data_dir), table(spark, data_dir, "target_cells"), NAME_COLUMN)
+
+
+def cells_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which value every column of every student row held from when until when."""
+    return C.value_history(_student(spark, data_dir))

@@ -6,7 +6,7 @@ available to SQL as the function `normalize_log_time`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.logtime import (
@@ -69,6 +69,21 @@ SELECT substr(time_norm, 1, 13) || ':00:00' AS hour, status, count(*) AS request
 FROM normalized WHERE time_norm IS NOT NULL GROUP BY 1, 2
 """
 
+# Seconds of silence after which a client's next request starts a new session.
+SESSION_GAP = 1800
+
+LOG_SESSIONS_SQL = f"""
+WITH {NORMALIZED_SQL},
+r AS (SELECT remote_addr, time_norm, body_bytes, epoch(CAST(time_norm AS TIMESTAMP)) AS second
+      FROM normalized WHERE time_norm IS NOT NULL),
+g AS (SELECT *, CASE WHEN second - lag(second) OVER (PARTITION BY remote_addr ORDER BY second) <= {SESSION_GAP}
+                THEN 0 ELSE 1 END AS opens FROM r),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY remote_addr ORDER BY second) AS session FROM g)
+SELECT remote_addr, min(time_norm) AS started, max(time_norm) AS ended, count(*) AS requests,
+       CAST(coalesce(sum(body_bytes), 0) AS BIGINT) AS bytes
+FROM s GROUP BY remote_addr, session
+"""
+
 LOG_HITS_PER_ADDR_SQL = """
 SELECT remote_addr, count(*) AS requests, CAST(coalesce(sum(body_bytes), 0) AS BIGINT) AS bytes
 FROM access_log GROUP BY remote_addr
@@ -121,6 +136,29 @@ def requests_per_hour(log: DataFrame) -> DataFrame:
     return per_hour.where(F.col("_readable") > 0).drop("_readable")
 
 
+def sessions(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Requests of each client grouped into visits separated by more than `gap` seconds.
+
+    Requests within one slot of `gap` seconds always belong together. So each client's slots
+    are summed first, on every task, and only slots are put in order: a client sending a
+    tenth of all requests has at most one row per slot there.
+    """
+    day, clock = F.substring_index("time_norm", " ", 1), F.split(F.substring_index("time_norm", " ", -1), ":")
+    # Counted from the text, so that the session's time zone and its clock changes play no part.
+    at = F.unix_date(day.cast("date")).cast("bigint") * 86400 + sum(
+        F.get(clock, i).cast("bigint") * seconds for i, seconds in enumerate((3600, 60, 1)))
+    timed = with_normalized_time(log).select("remote_addr", "body_bytes", "time_norm", at.alias("at"))
+    slots = timed.groupBy("remote_addr", F.floor(F.col("at") / gap).alias("slot")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.min("time_norm").alias("started"),
+        F.max("time_norm").alias("ended"), F.count("time_norm").alias("requests"), F.sum("body_bytes").alias("bytes"))
+    in_order = Window.partitionBy("remote_addr").orderBy("slot")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True))
+    visits = slots.where("requests > 0").withColumn("opens", opens.cast("int")).withColumn("visit", F.sum("opens").over(in_order))
+    return visits.groupBy("remote_addr", "visit").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("requests").alias("requests"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes")).drop("visit")
+
+
 # Queries over a data folder.
 
 
@@ -195,6 +233,11 @@ def request_path(request: str = "request") -> F.Column:
     return F.substring_index(target, "?", 1)
 
 
+def log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every client's visits with their first and last time, requests and bytes."""
+    return sessions(_log(spark, data_dir))
+
+
 def log_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most requested paths (query strings removed) with requests and bytes.
 

@@ -18,7 +18,7 @@ from recordflow.operators.words import top_k
 from recordflow.plans.common import line_table, strict_outcome
 from recordflow.session import new_scratch_dir
 from recordflow.sources.lines import read_line_table
-from recordflow.sources.sinks import as_text, check_output_is_not_input, set_aside, write_text
+from recordflow.sources.sinks import as_text, check_output_is_not_input, set_aside, write_text, written
 
 # Valid customer and order lines, and the current customer per id.
 CUSTOMERS_SQL = """
@@ -122,6 +122,19 @@ FROM amounts GROUP BY cust_id
 """
 
 
+ORDER_AMOUNT_TOTALS_BY_DAY_SQL = f"""
+WITH {ORDERS_SQL.replace("purchase_lines", "dated_purchase_lines").replace("f[3] AS amount", "f[3] AS amount, f[4] AS order_date")},
+amounts AS (
+  SELECT CASE WHEN regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND left(order_date, 4) <> '0000'
+              THEN TRY_CAST(order_date AS DATE) END AS day,
+         CASE WHEN regexp_full_match(amount, '-?[0-9]{{1,18}}([.][0-9]{{1,2}})?') THEN CAST(amount AS DECIMAL(38, 2)) END AS value
+  FROM orders)
+SELECT day, count(*) AS orders, CAST(coalesce(sum(value), 0) AS DECIMAL(38, 2)) AS total,
+       count(*) FILTER (WHERE value IS NULL) AS bad_amounts
+FROM amounts GROUP BY day
+"""
+
+
 def customers(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """Valid customer records: `line_id, cust_id, name, address, phone`."""
     return R.valid_records(lines, R.CUSTOMER, keep=("line_id",), on_error=on_error)
@@ -180,7 +193,11 @@ def order_enrichment_files(
             rejects,
             replace=True,
         )
-    enriched = enrich_orders(orders(order_lines, on_error), current_customers(customers(customer_lines, on_error)))
+    else:
+        R.require_records(order_lines, R.ORDER)
+        R.require_records(customer_lines, R.CUSTOMER)
+    current = written(current_customers(customers(customer_lines, on_error)), "current-customers")
+    enriched = enrich_orders(orders(order_lines, on_error), current)
     ordered = enriched.orderBy("cust_id", "order_id")
     write_text(ordered.select(enrichment_line().alias("value")), destination, mode="overwrite")
     back = spark.read.text(destination)
@@ -197,15 +214,27 @@ def order_enrichment_files(
     )
 
 
-def customer_order_totals_of(enriched: DataFrame) -> DataFrame:
-    """Per customer: matched orders, exact total of well-formed amounts, and malformed amounts."""
-    value = money_or_null("amount")
-    return enriched.groupBy("cust_id").agg(
-        F.first("name").alias("name"),
+def _amount_totals(value: F.Column) -> list[F.Column]:
+    """Number of orders, exact total of their well-formed amounts, and malformed amounts."""
+    return [
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,2)").alias("total"),
         F.count(F.when(value.isNull(), True)).alias("bad_amounts"),
-    )
+    ]
+
+
+def customer_order_totals_of(enriched: DataFrame) -> DataFrame:
+    """Per customer: matched orders, exact total of well-formed amounts, and malformed amounts."""
+    return enriched.groupBy("cust_id").agg(F.first("name").alias("name"), *_amount_totals(money_or_null("amount")))
+
+
+def totals_by_day(lines: DataFrame) -> DataFrame:
+    """Exact totals per order date of dated order lines; a date that is no real day counts as null."""
+    dated = R.valid_records(lines, R.DATED_ORDER)
+    written_date = F.col("order_date").rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    day = F.when(written_date, F.col("order_date").try_cast("date"))
+    value = F.when(F.col("amount").rlike(r"\A-?[0-9]{1,18}(\.[0-9]{1,2})?\z"), F.col("amount").try_cast("decimal(20,2)"))
+    return dated.groupBy(day.alias("day")).agg(*_amount_totals(value))
 
 
 # Queries over a data folder.
@@ -263,12 +292,13 @@ def purchase_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_enrichment_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid order with its customer's fields, null for unknown customers."""
     o, c = _orders_and_current(spark, data_dir)
-    return enrich_orders(o, c, how="left")
+    return enrich_orders(o, written(c, "current-customers"), how="left")
 
 
 def orders_unknown_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid orders whose cust_id has no valid customer line."""
-    o, c = _orders_and_current(spark, data_dir)
+    o = orders(line_table(spark, data_dir, "purchase_lines"))
+    c = customers(line_table(spark, data_dir, "buyer_lines"))
     return unmatched(o, c, ["cust_id"]).select("line_id", "order_id", "cust_id", "amount")
 
 
@@ -283,7 +313,14 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: matched orders, total amount and malformed amounts."""
     o, c = _orders_and_current(spark, data_dir)
-    return customer_order_totals_of(enrich_orders(o, c)).select("cust_id", "name", "orders", "total", "bad_amounts")
+    totals = o.groupBy("cust_id").agg(*_amount_totals(money_or_null("amount")))
+    return lookup_join(totals, c.select("cust_id", "name"), on=["cust_id"]).select(
+        "cust_id", "name", "orders", "total", "bad_amounts")
+
+
+def order_amount_totals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order date: orders, exact total amount and malformed amounts."""
+    return totals_by_day(line_table(spark, data_dir, "dated_purchase_lines"))
 
 
 def order_enrichment_report(spark: SparkSession, data_dir: str) -> DataFrame:

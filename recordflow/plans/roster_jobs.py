@@ -17,7 +17,7 @@ from recordflow.operators.sorts import checkpoint_sorted
 from recordflow.plans.common import line_table
 from recordflow.session import new_scratch_dir
 from recordflow.sources.lines import read_line_table
-from recordflow.sources.sinks import as_text, check_output_is_not_input, set_aside, write_text
+from recordflow.sources.sinks import as_text, check_output_is_not_input, set_aside, write_text, written
 
 ROSTER_SQL = """
 roster_fields AS (
@@ -103,7 +103,7 @@ def user_city_files(spark: SparkSession, source: str, destination: str, rejects:
     city_flag = R.parse_records(lines, R.CITY).select("line_id", "path", "line", F.col("valid").alias("city_ok"))
     rejected = R.parse_records(city_flag, R.USER).where(~F.col("city_ok") & ~F.col("valid"))
     set_aside({"roster": rejected.select("line_id", "path", "line")}, rejects, replace=True)
-    result = users_with_city(users(lines), current_cities(cities(lines)))
+    result = users_with_city(users(lines), written(current_cities(cities(lines)), "current-cities"))
     staged = checkpoint_sorted(result.withColumn("line", user_city_line()))
     write_text(staged.select(F.col("line").alias("value")), destination, mode="overwrite")
     return staged.select("city_id", "user_id", "user_name", "city_name", "line")

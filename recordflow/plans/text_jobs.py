@@ -7,7 +7,7 @@ tests run them in DuckDB and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators import words as W
@@ -40,6 +40,16 @@ WITH t AS ({TOKENS_SQL}), w AS (SELECT path, unnest(toks) AS word FROM t)
 SELECT path, word, count(*) AS count FROM w GROUP BY path, word
 """
 
+FILE_KEYWORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_BY_FILE_SQL}),
+f AS (SELECT word, count(*) AS files FROM c GROUP BY word),
+n AS (SELECT count(DISTINCT path) AS total FROM text_lines),
+w AS (SELECT path, word, count, files, round(count * ln(total / files), 6) AS weight
+      FROM c JOIN f USING (word), n WHERE files < total)
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY weight DESC, word) AS INTEGER) AS rank, word, count, files, weight
+FROM w QUALIFY row_number() OVER (PARTITION BY path ORDER BY weight DESC, word) <= 10
+"""
+
 TOP_WORDS_SQL = f"""
 WITH c AS ({WORD_COUNT_SQL})
 SELECT CAST(row_number() OVER (ORDER BY count DESC, word ASC) AS INTEGER) AS rank, word, count
@@ -142,3 +152,24 @@ def word_count_files(spark: SparkSession, source: str, destination: str) -> Data
         F.array_join(F.slice(parts, 1, n - 1), "\t").alias("word"),
         F.element_at(parts, -1).cast("bigint").alias("count"),
     )
+
+
+def keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The `k` words that best tell each file from the others: `path, rank, word, count, files, weight`.
+
+    A word weighs its count in the file times ln(all files / files that use it); words of
+    every file are left out. Ranking keeps `k` rows per file on each task before the shuffle.
+    """
+    total = lines.select("path").distinct().count()
+    counts = W.word_count(lines, by=("path",))
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") < total)
+    weight = F.round(F.col("count") * F.log(F.lit(total) / F.col("files")), 6)
+    best = Window.partitionBy("path").orderBy(F.col("weight").desc(), "word")
+    weighed = counts.join(files, "word").withColumn("weight", weight)
+    return weighed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "path", "rank", "word", "count", "files", "weight")
+
+
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that best tell each text file from the others."""
+    return keywords(line_table(spark, data_dir, "text_lines"))

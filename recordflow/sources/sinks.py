@@ -13,6 +13,8 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.session import new_scratch_dir
+
 log = logging.getLogger("recordflow")
 
 
@@ -40,6 +42,18 @@ def check_output_is_not_input(df: DataFrame, destination: str, *more: DataFrame)
             raise ValueError(f"output folder {destination} holds input file {f}")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """`df` written as Parquet to the shared scratch folder and read back.
+
+    An aggregated lookup side should pass through here before a join: Spark splits a hot key
+    only where both sides of the join come straight from a shuffle, and it then also knows
+    the side's size when it decides whether to broadcast it.
+    """
+    location = new_scratch_dir(df.sparkSession, name)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
 def as_text(c: str | Column) -> Column:
     """Render a value as report text: numbers in plain decimal, null as `null`."""
     col = F.col(c) if isinstance(c, str) else c
