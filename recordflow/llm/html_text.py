@@ -45,6 +45,8 @@ ASIDE_NAMES = frozenset(
     "cookie cookies disqus footer header menu nav navbar navigation newsletter notice popup promo promotion related "
     "share sharing sidebar social sponsor sponsored subscribe widget".split())
 WHOLE = frozenset(("html", "body", "article", "main"))
+# Asides by their tag that may still be wrapped around a page's article. The others cannot hold it.
+WRAPPERS = frozenset(("form", "head"))
 
 
 def is_aside(name: str, attributes: str) -> bool:
@@ -56,22 +58,62 @@ def is_aside(name: str, attributes: str) -> bool:
     return any(not ASIDE_NAMES.isdisjoint(re.split("[-_]+", one)) for one in names.split())
 
 
+def article_wrappers(outer: list[int], articles: list[tuple[str, int]], blocks: list[tuple[str, int, int]]) -> set[int]:
+    """The asides that hold the page's main or article element, so are none; and 0, for no aside.
+
+    `outer` has the aside around each aside, `articles` the name and the aside of each article,
+    and `blocks` the text, article and aside of each block. A main element is always the page's
+    own. If all article elements are in asides, the least deep one, of these the longest, is
+    the page's own if it has more text than the page (or its main element) has outside of
+    asides. Otherwise it is a comment or a teaser beside a text without an article element.
+    """
+    wrappers = {0}
+
+    def around(aside: int) -> list[int]:
+        found = []
+        while aside not in wrappers:
+            found.append(aside)
+            aside = outer[aside]
+        return found
+
+    for name, aside in articles:
+        if name == "main":
+            wrappers.update(around(aside))
+    own = [(i, aside) for i, (name, aside) in enumerate(articles, 1) if name == "article"]
+    if not own or any(aside in wrappers for _, aside in own):
+        return wrappers
+    has_main = any(name == "main" for name, _ in articles)
+    sizes = Counter()
+    for text, article, aside in blocks:
+        if aside in wrappers:
+            sizes[0] += len(text) if article or not has_main else 0
+        elif article and aside == articles[article - 1][1]:
+            sizes[article] += len(text)
+    article, aside = min(own, key=lambda one: (len(around(one[1])), -sizes[one[0]]))
+    if sizes[article] > sizes[0]:
+        wrappers.update(around(aside))
+    return wrappers
+
+
 def read_page(html: str) -> tuple[list[str], list[tuple[str, bool]]]:
     """The page's start tags, each with the elements around it, and its blocks of text.
 
-    Blocks in asides are left out. A block's second value says whether it is in an article.
+    Blocks in asides are left out; an element around the page's article is no aside. A block's
+    second value says whether it is in an article.
     """
     tags: list[str] = []
-    blocks: list[tuple[str, bool]] = []
+    blocks: list[tuple[str, int, int]] = []  # text, article, aside
     line: list[str] = []
-    stack: list[tuple[str, bool, bool, str]] = []  # name, in an aside, in an article, path
-    aside = article = False
+    stack: list[tuple[str, int, int, str]] = []  # name, aside, article, path
+    # Asides and articles are numbered from 1. An aside of -1 cannot hold the page's article.
+    outer, articles = [0], []
+    aside = article = 0
     path = ""
 
     def end_block() -> None:
         if line:
             if text := " ".join("".join(line).split()):
-                blocks.append((text, article))
+                blocks.append((text, article, aside))
             line.clear()
 
     def close(name: str, within: frozenset = frozenset()) -> None:
@@ -80,7 +122,7 @@ def read_page(html: str) -> tuple[list[str], list[tuple[str, bool]]]:
         for i in range(len(stack) - 1, -1, -1):
             if stack[i][0] == name:
                 del stack[i:]
-                _, aside, article, path = stack[-1] if stack else ("", False, False, "")
+                _, aside, article, path = stack[-1] if stack else ("", 0, 0, "")
                 return
             if stack[i][0] in within:
                 return
@@ -90,7 +132,7 @@ def read_page(html: str) -> tuple[list[str], list[tuple[str, bool]]]:
         at = match.end()
         name = match[2]
         if name is None:
-            if not aside and (match[0][:2] not in ("<!", "<?")):
+            if aside >= 0 and (match[0][:2] not in ("<!", "<?")):
                 line.append(unescape(match[0]))
             continue
         name = name.lower()
@@ -109,13 +151,21 @@ def read_page(html: str) -> tuple[list[str], list[tuple[str, bool]]]:
             close(name, frozenset(("ul", "ol", "table", "select", "dl")))
         elif name not in INLINE:  # a block ends a paragraph that is still open
             close("p", frozenset(("div", "td", "li", "section", "article", "main", "body", "aside", "button")))
-        aside = aside or is_aside(name, match[3])
-        article = article or name in ("article", "main")
+        if aside >= 0 and is_aside(name, match[3]):
+            if name in ASIDE and name not in WRAPPERS:
+                aside = -1
+            else:
+                outer.append(aside)
+                aside = len(outer) - 1
+        if aside >= 0 and name in ("article", "main"):
+            articles.append((name, aside))
+            article = len(articles)
         path = f"{path}/{name}"
         stack.append((name, aside, article, path))
         tags.append(path)
     end_block()
-    return tags, blocks
+    wrappers = article_wrappers(outer, articles, blocks)
+    return tags, [(text, article > 0) for text, article, aside in blocks if aside in wrappers]
 
 
 def token_key(token: str) -> int:

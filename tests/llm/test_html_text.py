@@ -35,6 +35,18 @@ def test_markup_is_read_as_browsers_do():
     assert blocks("<article><h1>T</h1><p>x<section id=comments><p>no</section>") == ["T", "x"]
 
 
+def test_elements_around_the_article_are_no_asides():
+    story = "<article><p>the whole story</article>"
+    for start in ("<div class=has-sidebar>", "<div class='no-comments'><div id=header-on>", "<form>", "<main><div class=with-nav>"):
+        page = f"<p>Site</p>{start}<p class=menu>no</p>{story}<div class=related><article>no"
+        assert blocks(page) == ["Site", "the whole story"]
+    assert blocks("<div class=no-sidebar><main>short</main></div>a longer text") == ["short", "a longer text"]
+    # An article element in an aside is not the page's own if the text stands elsewhere.
+    assert blocks(f"{story}<div id=comments><article>a comment longer than the story") == ["the whole story"]
+    assert blocks("<p>a story without an element</p><div id=comments><article>comment") == ["a story without an element"]
+    assert blocks("<p>story</p><aside><article>a longer teaser") == ["story"]
+
+
 def test_constant_texts_of_a_host_are_template(spark):
     promo = "<div><p>Buy the book</div>"
     rows = [(i, "http://Site.example/a", f"<p>Read us daily</p><p>story {i}</p>{promo if i % 2 else ''}", None) for i in range(30)]
