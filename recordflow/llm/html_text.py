@@ -168,6 +168,11 @@ def read_page(html: str) -> tuple[list[str], list[tuple[str, bool]]]:
     return tags, [(text, article > 0) for text, article, aside in blocks if aside in wrappers]
 
 
+def main_blocks(blocks: list[tuple[str, bool]]) -> list[str]:
+    """The blocks in the page's article, or all if none is."""
+    return [text for text, inside in blocks if inside] or [text for text, _ in blocks]
+
+
 def token_key(token: str) -> int:
     return int.from_bytes(blake2b(token.encode("utf-8", "surrogatepass"), digest_size=8).digest(), signed=True)
 
@@ -185,7 +190,8 @@ def template_texts(pages: DataFrame) -> DataFrame:
                 tags, blocks = read_page(html)
                 if not tags and not blocks:
                     continue
-                page = token_key(html)
+                # Near copies of a page carry the same article: they are one page.
+                page = token_key("\n".join(main_blocks(blocks)))
                 # The page as a whole is a tag too: it occurs once on each.
                 rows += [(host, page, token_key(t), True, n) for t, n in Counter(["", *tags]).items()]
                 rows += [(host, page, token_key(t), False, n) for t, n in Counter(b for b, _ in blocks).items()]
@@ -193,7 +199,7 @@ def template_texts(pages: DataFrame) -> DataFrame:
 
     found = pages.where("host <> ''").select(F.xxhash64("host").alias("host"), "html").mapInPandas(
         tokens, "host LONG, page LONG, token LONG, is_tag BOOLEAN, n LONG")
-    found = found.distinct()  # copies of a page are one page
+    found = found.groupBy("host", "page", "token", "is_tag").agg(F.max("n").alias("n"))
     vector = F.sum(F.xxhash64("page", "n").cast("decimal(20,0)")).alias("vector")
     counted = found.groupBy("host", "token", "is_tag").agg(vector, F.count(F.lit(1)).alias("pages"))
     counted = counted.where(F.col("pages") >= MIN_PAGES)
@@ -224,13 +230,11 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         for pages_html, constant in batches:
             texts = []
             for html, template in zip(pages_html, constant, strict=True):
-                _, blocks = read_page(html)
-                if any(inside for _, inside in blocks):
-                    blocks = [b for b in blocks if b[1]]
+                blocks = main_blocks(read_page(html)[1])
                 if template is not None and len(template):
                     drop = set(template.tolist())
-                    blocks = [b for b in blocks if token_key(b[0]) not in drop]
-                texts.append(" ".join(text for text, _ in blocks))
+                    blocks = [b for b in blocks if token_key(b) not in drop]
+                texts.append(" ".join(blocks))
             yield pd.Series(texts, dtype=object)
 
     joined = known.join(templates, F.xxhash64("host") == F.col("template_host"), "left")

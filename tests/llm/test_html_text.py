@@ -63,3 +63,12 @@ def test_constant_texts_of_a_host_are_template(spark):
     assert texts[101] == "Read us daily story" and texts[300] == "the same story"
     assert (texts[200], texts[201], texts[202], len(texts[None])) == ("Read us daily", "", "", 1_499_999)
     assert html_text.main_texts(pages.where("false")).collect() == []
+
+
+def test_near_copies_of_a_page_are_one_page(spark):
+    story = "<article><h1>Title</h1><section><p>first part</p><p>second part</p></section></article>"
+    rows = [(i, f"http://{host}.example/{i}", f"<ul class=menu>{'<li>link' * i}</ul><p>Advert {i}</p>{story}")
+            for host, first in (("copies", 0), ("mixed", 100)) for i in range(first, first + 12)]
+    rows += [(200 + i, "http://mixed.example/", f"<article><p>Read us daily</p><p>story {i}</p></article>") for i in range(12)]
+    got = html_text.main_texts(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()
+    assert {r.text for r in got if r.page_id < 200} == {"Title first part second part"}
