@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.common import documents, store, text_of
 
-# Fingerprints differ in at most RADIUS of 64 bits; 16 blocks of 4 bits leave one untouched.
-RADIUS, BLOCKS, BLOCK_BITS = 15, 16, 4
+# Fingerprints differ in at most RADIUS of 64 bits; 32 blocks of 2 bits leave one untouched.
+# Where a ninth of the words differ, as a similarity of 0.8 allows, about 10 bits do, and more
+# than 24 in none of 200,000 simulated passages.
+RADIUS, BLOCKS, BLOCK_BITS = 24, 32, 2
 
 
 def words_of(text: Column) -> Column:
@@ -34,8 +36,12 @@ def shingle_hashes(words: Column, size: int) -> Column:
 
 
 def sim_hash(words: Column) -> Column:
-    """64 bits, each the majority of that bit over the hashes of the words."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    """64 bits, each the majority of that bit over the hashes of the words.
+
+    A word's hash depends on how often it came before, so that a repeated word weighs no more
+    than as many different ones.
+    """
+    hashes = F.transform(words, lambda w, i: F.xxhash64(w, F.size(F.filter(F.slice(words, F.lit(1), i), lambda x: x == w))))
 
     def with_bit(fingerprint: Column, bit: Column) -> Column:
         ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, bit).cast("int"))
@@ -110,7 +116,9 @@ def contaminated(
     left = printed.withColumn("block", F.explode(blocks_of(F.col("window_print"))))
     right = items.withColumn("block", F.explode(blocks_of(F.col("item_print"))))
     within = F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    found = left.join(right, ["n_words", "block"]).where(within).drop("block").distinct()
+    # Of the blocks in which two fingerprints agree, the first one stands for the pair.
+    agreed = F.array_min(F.array_intersect(blocks_of(F.col("window_print")), blocks_of(F.col("item_print"))))
+    found = left.join(right, ["n_words", "block"]).where(within & (F.col("block") == agreed)).drop("block")
     similarity = weighted_similarity(F.col("window_shingles"), F.col("item_shingles"))
     best = F.max(F.struct("similarity", -F.col("first_word"), "n_words")).alias("best")
     return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -63,6 +64,28 @@ def test_changed_passages_odd_rows_and_clashing_names(spark):
     assert decontamination.contaminated(docs, benchmark.where("false")).collect() == []
 
 
+def test_edited_passages_equal_brute_force(spark):
+    draw = random.Random(3)
+
+    def made_up(n):
+        return [f"w{draw.randrange(5000)}" for _ in range(n)]
+
+    items, docs = [], []
+    for i in range(50):
+        item = made_up(draw.randint(40, 120))
+        items.append((i, " ".join(item)))
+        most = (len(item) - 4) // 9  # words that may differ at an end
+        for k in range(10):
+            own = item[:-most] + (["again"] * most if k == 0 else made_up(most))
+            if k > 7:  # a word more or less in the middle
+                own = item[:20] + made_up(k - 8) + item[21 - (k - 8):]
+            docs.append((10 * i + k, " ".join(made_up(9) + own + made_up(9))))
+    got = decontamination.contaminated(
+        spark.createDataFrame(docs, "doc_id LONG, text STRING"), spark.createDataFrame(items, "item_id LONG, text STRING")).collect()
+    want = brute_force(docs, items)
+    assert len(want) >= 450 and {(r.doc_id, r.item_id): r.similarity for r in got} == want
+
+
 def test_blocks_guarantee_the_radius():
     assert decontamination.BLOCKS > decontamination.RADIUS
     assert decontamination.BLOCKS * decontamination.BLOCK_BITS == 64
