@@ -1,11 +1,14 @@
-"""Line deduplication: of lines that are equal but for one character, the earliest stays.
+"""Line deduplication: of lines that are equal but for a few characters, the earliest stays.
 
-Lines within the edit bound are found through their deletion neighbourhood. Every line emits
-hashes of itself and of itself less each character; lines a substitution apart agree in such a
-variant and its place, and a line with one more character has the shorter one as a variant.
+In short lines one character may differ. These are found through their deletion neighbourhood:
+every line emits hashes of itself and of itself less each character; lines a substitution apart
+agree in such a variant and its place, and a line with one more character has the shorter one
+as a variant. Only lines that could have such a neighbour need variants: one edit leaves one
+half of a line as it is, so a neighbour shares the first or the last half.
 
-Only lines that could have such a neighbour need variants: one edit leaves one half of a line
-as it is, so a neighbour shares the first or the last half.
+Longer lines may differ by more edits. Cut into one piece more than there may be edits, a line
+has a piece that its neighbour holds unchanged, moved by no more places than there are edits.
+Lines that share such a piece are compared as a whole.
 """
 
 from __future__ import annotations
@@ -22,6 +25,9 @@ from recordflow.llm.hashing import mix
 
 _BASE = 0x9E3779B97F4A7C15
 
+# Characters from which a line may differ by more than one edit.
+LONG_LINE = 20
+
 
 def half_keys(line: Column) -> Column:
     """Hashes of the line's first and last halves.
@@ -38,6 +44,21 @@ def half_keys(line: Column) -> Column:
     ))
 
 
+def piece_keys(line: Column, edits: int) -> Column:
+    """Hashes of the line's pieces, and of what a line shorter by up to `edits` could have as its pieces.
+
+    If the pieces before one hold fewer edits than there are pieces, and those after it too,
+    the piece is moved by at most the number of pieces on either side.
+    """
+    n, keys = F.length(line), []
+    for less in range(edits + 1):
+        cuts = [F.floor((n - less) * i / (edits + 1)).cast("int") for i in range(edits + 2)]
+        for i in range(edits + 1):
+            for moved in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
+                keys.append(F.xxhash64(F.lit(i), F.substring(line, cuts[i] + (moved + 1), cuts[i + 1] - cuts[i])))
+    return F.array_distinct(F.array(*keys))
+
+
 def deletion_variants(line: str) -> tuple[int, np.ndarray]:
     """A hash of the line, and of the line less each of its characters."""
     codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
@@ -64,15 +85,18 @@ def emit_variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             })
 
 
-def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 3) -> DataFrame:
     """One row per line that an earlier line repeats: `doc`, `at`, `first_doc`, `first_at`, `edits`.
 
     Lines end at line feeds and are numbered from 0 in their document; documents are in order
     of their integer ids, rows without an id first. A line repeats an earlier one if the two
-    are equal or one inserted, deleted or replaced character apart; the earliest such line is
-    named. Lines of white space alone are never repeats. Other columns are not read, and of
-    rows that repeat an id and text only one is looked at.
+    are equal or at most `edits` (1 to 9) inserted, deleted or replaced characters apart, one
+    if either has fewer than 20 characters; the earliest such line is named. Lines of white
+    space alone are never repeats. Other columns are not read, and of rows that repeat an id
+    and text only one is looked at.
     """
+    if not 1 <= edits <= 9:
+        raise ValueError(f"edits must be from 1 to 9, not {edits}")
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("doc"), text_of(docs[text_col]).alias("text"))
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.rlike("line", F.lit("\\S")))
     first = F.min(F.struct("doc", "at")).alias("first")
@@ -85,13 +109,24 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.struct("doc", "at") > F.col("first"))
     copies = copies.select("doc", "at", F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_at"), F.lit(0).alias("edits"))
 
-    # Lines that share a half with a different line, each where it stands first.
-    halves = lines.select("doc", "at", F.xxhash64("line").alias("hash"), F.explode(half_keys(F.col("line"))).alias("half"))
+    # Long lines that share a piece with a different line, each where it stands first.
+    pieces = lines.where(F.length("line") >= LONG_LINE).select(
+        "doc", "at", F.xxhash64("line").alias("hash"), F.explode(piece_keys(F.col("line"), edits)).alias("piece"))
+    common = pieces.groupBy("piece").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b")
+    common = store(common.select(F.col("piece").alias("common_piece")), "common-pieces")
+    holders = store(
+        pieces.join(common, F.col("piece") == F.col("common_piece"), "left_semi").groupBy("piece", "hash").agg(first), "piece-holders")
+    earlier = holders.select(F.col("piece").alias("p"), F.col("first").alias("other"))
+    alike = holders.join(earlier, (F.col("piece") == F.col("p")) & (F.col("other") < F.col("first")))
+    alike = alike.select(F.col("first").alias("line"), F.col("other").alias("first")).distinct()
+
+    # Short lines that share a half with a different line. One edit away from a short line may be a long one.
+    halves = lines.where(F.length("line") <= LONG_LINE).select("doc", "at", F.xxhash64("line").alias("hash"), F.explode(half_keys(F.col("line"))).alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b")
     shared = store(shared.select(F.col("half").alias("shared_half")), "shared-halves")
     suspects = halves.join(shared, F.col("half") == F.col("shared_half"), "left_semi").groupBy("hash").agg(first)
     places = store(
-        suspects.groupBy(F.col("first.doc").alias("in_doc")).agg(F.collect_set("first.at").alias("places")), "suspect-lines")
+        suspects.select("first").unionByName(holders.select("first")).groupBy(F.col("first.doc").alias("in_doc")).agg(F.collect_set("first.at").alias("places")), "suspect-lines")
     suspect = store(
         texts.join(places, F.col("doc") == F.col("in_doc"))
         .select("doc", F.explode("places").alias("at"), F.split("text", "\n").alias("lines"))
@@ -99,7 +134,7 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "suspect-texts",
     )
 
-    variants = store(suspect.mapInPandas(emit_variants, "doc LONG, at INT, key LONG, place INT"), "line-variants")
+    variants = store(suspect.where(F.length("line") <= LONG_LINE).mapInPandas(emit_variants, "doc LONG, at INT, key LONG, place INT"), "line-variants")
     own = F.struct("doc", "at")
     # A substitution: the same variant with the same character left out.
     replaced = variants.where("place >= 0").groupBy("key", "place").agg(first, F.max(own).alias("last")).where("first <> last")
@@ -111,16 +146,19 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     longer = longer.where("whole IS NOT NULL AND longer IS NOT NULL").withColumnRenamed("key", "k")
     inserted = variants.join(longer, F.col("key") == F.col("k")).select(
         own.alias("line"), F.when(F.col("place") < 0, F.col("longer")).otherwise(F.col("whole")).alias("first"))
-    links = links.unionByName(inserted).where("first < line").distinct()
+    links = links.unionByName(inserted).where("first < line").unionByName(alike).distinct()
 
     def text_at(name: str) -> DataFrame:
         return suspect.select(own.alias(f"{name}_at"), F.col("line").alias(f"{name}_text"))
 
+    bound = F.when(F.least(F.length("own_text"), F.length("first_text")) >= LONG_LINE, edits).otherwise(1)
+    apart = F.struct("first", F.levenshtein("own_text", "first_text", edits).alias("edits"))
+    # In an array the distance, slow for very long lines, is computed once.
+    within = F.get(F.filter(F.array(apart), lambda x: x["edits"].between(1, bound)), F.lit(0))
     near = (
         links.join(text_at("own"), F.col("line") == F.col("own_at")).join(text_at("first"), F.col("first") == F.col("first_at"))
-        .where(F.levenshtein("own_text", "first_text", 1) == 1)
-        .groupBy("line").agg(F.min("first").alias("first"))
-        .select("line.doc", "line.at", F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_at"), F.lit(1).alias("edits"))
+        .groupBy("line").agg(F.min(within).alias("found")).where("found IS NOT NULL")
+        .select("line.doc", "line.at", F.col("found.first.doc").alias("first_doc"), F.col("found.first.at").alias("first_at"), "found.edits")
     )
     return copies.unionByName(near)
 
