@@ -86,13 +86,42 @@ def get_cells(cells: DataFrame, requests: DataFrame | list[tuple[str, str, str |
             rows, "op_id BIGINT, row_key STRING, family STRING, qualifier STRING"
         )
     wanted = requests.select("row_key", "family")
-    visible = latest_cells(cells.join(wanted, ["row_key", "family"], "left_semi"))
+    # Written first, so that Spark can split a row or column that very many requests ask for.
+    visible = written(latest_cells(cells.join(wanted, ["row_key", "family"], "left_semi")), "requested-cells")
     by_column = requests.where(F.col("qualifier").isNotNull()).join(visible, COORDINATE)
     by_family = requests.where(F.col("qualifier").isNull()).drop("qualifier").join(visible, ["row_key", "family"])
     cols = ["op_id", *CELL_COLUMNS]
     return by_column.select(*cols).unionByName(by_family.select(*cols))
 
 
+def values_before(cells: DataFrame, requests: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """`requests` (cells with further columns) with `old_ts, old_value`: what each cell's column held just before its ts.
+
+    That is the stored version with the greatest lower ts; both are null where there is none, or
+    where the request lacks a qualifier or ts. Versions and requests are put in order inside time
+    buckets, and one row per bucket carries over the newest version before it, so a coordinate
+    with a large share of all versions is spread over many tasks.
+    """
+    bucket, stored = [*COORDINATE, "b"], F.struct("ts", "value")
+    versions_at = cells.select(*COORDINATE, _bucket(F.col("ts"), bucket_ms).alias("b"), "ts", stored.alias("version"))
+    asked = requests.select(*COORDINATE, _bucket(F.col("ts"), bucket_ms).alias("b"), "ts", F.struct(*requests.columns).alias("request"))
+
+    newest = versions_at.groupBy(*bucket).agg(F.max("version").alias("version"))
+    marks = newest.unionByName(asked.select(*bucket).distinct(), allowMissingColumns=True).groupBy(*bucket).agg(F.max("version").alias("version"))
+    earlier = Window.partitionBy(*COORDINATE).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = written(
+        marks.select(*[F.col(c).alias(f"in_{c}") for c in bucket], F.max("version").over(earlier).alias("carried")).where("carried IS NOT NULL"),
+        "versions-before")
+
+    # A request stands before a version of the same ts, which is not before it.
+    events = versions_at.unionByName(asked, allowMissingColumns=True)
+    so_far = Window.partitionBy(*bucket).orderBy("ts", F.col("version").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    answered = events.withColumn("own", F.max("version").over(so_far)).where("request IS NOT NULL")
+    same = [F.col(c) == F.col(f"in_{c}") for c in bucket]
+    old = F.coalesce("own", "carried")
+    return answered.join(carried, same, "left").select("request.*", old["ts"].alias("old_ts"), old["value"].alias("old_value"))
+
+
 # Order of a stored version against changes: below every change, so any change wins.
 _STORED = -(2**63)
 

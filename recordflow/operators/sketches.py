@@ -60,17 +60,21 @@ def approx_distinct_by(
     return merged
 
 
-def quantiles(df: DataFrame, column: str, probabilities: tuple[float, ...], k: int = KLL_K) -> DataFrame:
+def quantiles(df: DataFrame, column: str, probabilities: tuple[float, ...], k: int = KLL_K, kind: str = "bigint") -> DataFrame:
     """One row per probability: `p` and an approximate quantile `value` (BIGINT) of `column`.
 
-    `column` must be integral. The value returned for p is an item of the column whose
+    `column` must be integral, or be read as DOUBLE with `kind="double"`. The value returned for p is an item of the column whose
     rank is within the sketch's rank error of p times the row count.
     """
+    sketch, merge, get = {
+        "bigint": (F.kll_sketch_agg_bigint, F.kll_merge_agg_bigint, F.kll_sketch_get_quantile_bigint),
+        "double": (F.kll_sketch_agg_double, F.kll_merge_agg_double, F.kll_sketch_get_quantile_double),
+    }[kind]
     group = (F.spark_partition_id() % F.lit(SKETCH_SPREAD)).alias("_group")
-    per_group = df.groupBy(group).agg(F.kll_sketch_agg_bigint(F.col(column).cast("bigint"), k).alias("_sketch"))
-    merged = per_group.agg(F.kll_merge_agg_bigint("_sketch").alias("_sketch"))
+    per_group = df.groupBy(group).agg(sketch(F.col(column).cast(kind), k).alias("_sketch"))
+    merged = per_group.agg(merge("_sketch").alias("_sketch"))
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    q = merged.select(F.kll_sketch_get_quantile_bigint("_sketch", probs).alias("q"))
+    q = merged.select(get("_sketch", probs).alias("q"))
     return q.select(F.explode(F.arrays_zip(probs.alias("p"), F.col("q").alias("value"))).alias("r")).select(
         "r.p", "r.value"
     )

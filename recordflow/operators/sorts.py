@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.sources.sinks import written as stored
+
 # Fixed value ranges of the bucketed integer sort: bucket 0 below 10000 (negatives too),
 # bucket 1 from 10000 to 19999, bucket 2 from 20000 up.
 DEFAULT_BUCKET_BOUNDS = (10000, 20000)
@@ -67,25 +69,23 @@ def positions_in_files(written: DataFrame, group: list[str] = (), pos: str = "po
     order (part files of one ordered write). Each file split is read in order, so a row's
     position is the number of rows in earlier files and splits plus its index in its
     split. Positions restart for each `group` (for example a partition folder). The count
-    table has one row per file split; no data moves to one task.
+    table has one row of two numbers and a hash per file split. It is written first, so that
+    Spark knows its size and broadcasts it; the rows themselves then stay where they are read.
     """
     tagged = written.select(
         "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_idx"),
     )
-    counts = tagged.groupBy(*group, "_file", "_start").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")
-    )
-    before = Window.partitionBy(*group).orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *group, "_file", "_start", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    joined = tagged.join(offsets, on=[*group, "_file", "_start"])
-    return joined.select(
-        (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("bigint").alias(pos), *written.columns
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    counts = tagged.groupBy(*group, "_split").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"), F.min(place).alias("_place")
     )
+    before = Window.partitionBy(*group).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    skipped = F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")
+    offsets = stored(counts.select(F.col("_split").alias("_in"), skipped.alias("_offset")), "split-offsets")
+    joined = tagged.join(offsets, F.col("_split") == F.col("_in"))
+    return joined.select((F.col("_offset") + F.col("_idx") + 1).cast("bigint").alias(pos), *written.columns)
 
 
 def checkpoint_sorted(ordered: DataFrame) -> DataFrame:

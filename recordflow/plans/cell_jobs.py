@@ -56,6 +56,14 @@ SELECT row_key, family, qualifier, min(ts) AS valid_from,
 FROM p GROUP BY row_key, family, qualifier, period
 """
 
+CELLS_VALUE_AS_OF_SQL = """
+WITH p AS (SELECT * FROM cell_ops WHERE op = 'put'),
+o AS (SELECT p.op_id, max(c.ts) AS old_ts, arg_max(c.value, c.ts) AS old_value
+      FROM p JOIN student_cells c ON c.row_key = p.row_key AND c.family = p.family AND c.qualifier = p.qualifier AND c.ts < p.ts
+      GROUP BY p.op_id)
+SELECT op_id, row_key, family, qualifier, ts, value, old_ts, old_value FROM p LEFT JOIN o USING (op_id)
+"""
+
 VISIBLE_SQL = """
 cell_versions AS (SELECT DISTINCT row_key, family, qualifier, ts, value FROM student_cells),
 visible AS (
@@ -342,3 +350,9 @@ def cells_copy_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def cells_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which value every column of every student row held from when until when."""
     return C.value_history(_student(spark, data_dir))
+
+
+def cells_value_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every put request with the value that its column held just before the put's version."""
+    puts = _ops(spark, table_path(data_dir, "cell_ops"), "put").select("op_id", *C.CELL_COLUMNS)
+    return C.values_before(_student(spark, data_dir), puts)

@@ -16,9 +16,12 @@ from recordflow.functions.logtime import (
     unreadable_log_time_text,
     with_log_time,
 )
+from recordflow.operators.intervals import most_open
+from recordflow.operators.links import link_rank
 from recordflow.operators.sketches import approx_distinct_by
 from recordflow.operators.words import top_k
 from recordflow.plans.common import table, table_path
+from recordflow.sources.sinks import written
 from recordflow.sources.warehouse import leading_columns, read_table, register_table
 
 _MONTH_CASE = "CASE lower(m.mon) " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in MONTHS.items()) + " END"
@@ -84,6 +87,20 @@ SELECT remote_addr, min(time_norm) AS started, max(time_norm) AS ended, count(*)
 FROM s GROUP BY remote_addr, session
 """
 
+LOG_CONCURRENT_VISITS_SQL = f"""
+WITH visits AS ({LOG_SESSIONS_SQL}),
+v AS (SELECT CAST(started AS TIMESTAMP) AS s, CAST(ended AS TIMESTAMP) AS e FROM visits),
+hours AS (SELECT DISTINCT unnest(generate_series(date_trunc('hour', s), date_trunc('hour', e), INTERVAL 1 HOUR)) AS hour FROM v),
+moments AS (SELECT hour, hour AS moment FROM hours UNION SELECT date_trunc('hour', s), s FROM v),
+counted AS (SELECT hour, moment, count(*) AS n FROM moments JOIN v ON moment BETWEEN s AND e GROUP BY hour, moment)
+SELECT strftime(hour, '%Y-%m-%d %H:%M:%S') AS hour, max(n) AS peak,
+       strftime(arg_min(moment, (-n, moment)), '%Y-%m-%d %H:%M:%S') AS peak_at
+FROM counted GROUP BY hour
+"""
+
+# The web site whose pages the access log's requests name.
+SITE = "http://shop.example"
+
 LOG_HITS_PER_ADDR_SQL = """
 SELECT remote_addr, count(*) AS requests, CAST(coalesce(sum(body_bytes), 0) AS BIGINT) AS bytes
 FROM access_log GROUP BY remote_addr
@@ -136,6 +153,23 @@ def requests_per_hour(log: DataFrame) -> DataFrame:
     return per_hour.where(F.col("_readable") > 0).drop("_readable")
 
 
+def second_of(time_norm: str) -> F.Column:
+    """Seconds from 1970 to a normalised time.
+
+    Counted from the text, so that the session's time zone and its clock changes play no part.
+    """
+    day, clock = F.substring_index(time_norm, " ", 1), F.split(F.substring_index(time_norm, " ", -1), ":")
+    return F.unix_date(day.cast("date")).cast("bigint") * 86400 + sum(
+        F.get(clock, i).cast("bigint") * seconds for i, seconds in enumerate((3600, 60, 1)))
+
+
+def time_of(second: str) -> F.Column:
+    """The normalised time of a number of seconds from 1970, as text."""
+    part = lambda unit, most: F.format_string("%02d", F.pmod(F.floor(F.col(second) / unit), F.lit(most)))
+    day = F.date_from_unix_date(F.floor(F.col(second) / 86400).cast("int")).cast("string")
+    return F.concat(day, F.lit(" "), F.concat_ws(":", part(3600, 24), part(60, 60), part(1, 60)))
+
+
 def sessions(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Requests of each client grouped into visits separated by more than `gap` seconds.
 
@@ -143,11 +177,7 @@ def sessions(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     are summed first, on every task, and only slots are put in order: a client sending a
     tenth of all requests has at most one row per slot there.
     """
-    day, clock = F.substring_index("time_norm", " ", 1), F.split(F.substring_index("time_norm", " ", -1), ":")
-    # Counted from the text, so that the session's time zone and its clock changes play no part.
-    at = F.unix_date(day.cast("date")).cast("bigint") * 86400 + sum(
-        F.get(clock, i).cast("bigint") * seconds for i, seconds in enumerate((3600, 60, 1)))
-    timed = with_normalized_time(log).select("remote_addr", "body_bytes", "time_norm", at.alias("at"))
+    timed = with_normalized_time(log).select("remote_addr", "body_bytes", "time_norm", second_of("time_norm").alias("at"))
     slots = timed.groupBy("remote_addr", F.floor(F.col("at") / gap).alias("slot")).agg(
         F.min("at").alias("first"), F.max("at").alias("last"), F.min("time_norm").alias("started"),
         F.max("time_norm").alias("ended"), F.count("time_norm").alias("requests"), F.sum("body_bytes").alias("bytes"))
@@ -159,6 +189,41 @@ def sessions(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes")).drop("visit")
 
 
+def concurrent_visits(visits: DataFrame) -> DataFrame:
+    """The most visits open in one second of each clock hour: `hour, peak, peak_at`."""
+    open_at = visits.select(second_of("started").alias("start"), second_of("ended").alias("end"))
+    busiest = most_open(open_at, "start", "end").withColumn("first", F.col("slot") * 3600)
+    return busiest.select(time_of("first").alias("hour"), "peak", time_of("peak_at").alias("peak_at"))
+
+
+def page_links(log: DataFrame, site: str) -> DataFrame:
+    """`page, source, requests` by pair: how often each page was requested, and from which page.
+
+    A page is an address without its `#` part. Requests whose target is no path of the site are
+    left out; `source` is null where the referer is no web page.
+    """
+    target = F.get(F.split(F.col("request"), " ", -1), 1)
+    whole = lambda address: F.substring_index(address, "#", 1)
+    referer = F.when(F.rlike("referer", F.lit("^https?://")), whole(F.col("referer")))
+    paths = log.where(target.startswith("/"))
+    return paths.groupBy(whole(F.concat(F.lit(site), target)).alias("page"), referer.alias("source")).agg(F.count(F.lit(1)).alias("requests"))
+
+
+def page_rank(log: DataFrame, site: str) -> DataFrame:
+    """`page, clicks, score` for every page of the log: requests from other pages, and its rank by links."""
+    links = written(page_links(log, site), "page-links")
+    pages = links.select(F.col("page"), F.when(F.col("source").isNotNull(), F.col("requests")).alias("clicks")).unionByName(
+        links.where("source IS NOT NULL").select(F.col("source").alias("page"), F.lit(None).cast("bigint").alias("clicks")))
+    # Numbers stand for the addresses, which may be very long.
+    pages = pages.groupBy("page").agg(F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"))
+    pages = written(pages.withColumn("id", F.monotonically_increasing_id()), "pages")
+    number = lambda side: pages.select(F.col("page").alias(f"{side}_page"), F.col("id").alias(side))
+    numbered = links.join(number("source_id"), F.col("source") == F.col("source_id_page")).join(
+        number("target_id"), F.col("page") == F.col("target_id_page"))
+    numbered = written(numbered.select(F.col("source_id").alias("source"), F.col("target_id").alias("target"), F.col("requests").alias("weight")), "numbered-links")
+    return pages.join(link_rank(pages, numbered), "id").select("page", "clicks", "score")
+
+
 # Queries over a data folder.
 
 
@@ -238,6 +303,16 @@ def log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions(_log(spark, data_dir))
 
 
+def log_concurrent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hour the most visits open at the same moment, and when that was first so."""
+    return concurrent_visits(sessions(_log(spark, data_dir)))
+
+
+def log_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page of the site by how visitors reach it through links."""
+    return page_rank(_log(spark, data_dir), SITE)
+
+
 def log_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most requested paths (query strings removed) with requests and bytes.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.fields import money_or_null
 from recordflow.operators import records as R
 from recordflow.operators.joins import lookup_join, one_row_per_key, unmatched
+from recordflow.operators.selection import exact_quantiles
 from recordflow.operators.words import top_k
 from recordflow.plans.common import line_table, strict_outcome
 from recordflow.session import new_scratch_dir
@@ -121,19 +122,31 @@ SELECT cust_id, any_value(name) AS name, count(*) AS orders,
 FROM amounts GROUP BY cust_id
 """
 
-
-ORDER_AMOUNT_TOTALS_BY_DAY_SQL = f"""
-WITH {ORDERS_SQL.replace("purchase_lines", "dated_purchase_lines").replace("f[3] AS amount", "f[3] AS amount, f[4] AS order_date")},
+DATED_AMOUNTS_SQL = f"""
+{ORDERS_SQL.replace("purchase_lines", "dated_purchase_lines").replace("f[3] AS amount", "f[3] AS amount, f[4] AS order_date")},
 amounts AS (
   SELECT CASE WHEN regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND left(order_date, 4) <> '0000'
               THEN TRY_CAST(order_date AS DATE) END AS day,
          CASE WHEN regexp_full_match(amount, '-?[0-9]{{1,18}}([.][0-9]{{1,2}})?') THEN CAST(amount AS DECIMAL(38, 2)) END AS value
   FROM orders)
+"""
+
+ORDER_AMOUNT_TOTALS_BY_DAY_SQL = f"""
+WITH {DATED_AMOUNTS_SQL}
 SELECT day, count(*) AS orders, CAST(coalesce(sum(value), 0) AS DECIMAL(38, 2)) AS total,
        count(*) FILTER (WHERE value IS NULL) AS bad_amounts
 FROM amounts GROUP BY day
 """
 
+EXACT_ORDER_AMOUNT_QUANTILES_SQL = f"""
+WITH {DATED_AMOUNTS_SQL},
+ranked AS (SELECT day, value, row_number() OVER w AS r, count(*) OVER (PARTITION BY day) AS n
+           FROM amounts WHERE value IS NOT NULL WINDOW w AS (PARTITION BY day ORDER BY value))
+SELECT day, any_value(n) AS orders, max(value) FILTER (WHERE r = (n * 50 + 99) // 100) AS p50,
+       max(value) FILTER (WHERE r = (n * 90 + 99) // 100) AS p90, max(value) FILTER (WHERE r = (n * 99 + 99) // 100) AS p99
+FROM ranked GROUP BY day
+"""
+
 
 def customers(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """Valid customer records: `line_id, cust_id, name, address, phone`."""
@@ -228,13 +241,25 @@ def customer_order_totals_of(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("cust_id").agg(F.first("name").alias("name"), *_amount_totals(money_or_null("amount")))
 
 
-def totals_by_day(lines: DataFrame) -> DataFrame:
-    """Exact totals per order date of dated order lines; a date that is no real day counts as null."""
+def dated_amounts(lines: DataFrame) -> DataFrame:
+    """`day, value` of valid dated order lines: null where it is no real day, or no well-formed amount."""
     dated = R.valid_records(lines, R.DATED_ORDER)
     written_date = F.col("order_date").rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     day = F.when(written_date, F.col("order_date").try_cast("date"))
     value = F.when(F.col("amount").rlike(r"\A-?[0-9]{1,18}(\.[0-9]{1,2})?\z"), F.col("amount").try_cast("decimal(20,2)"))
-    return dated.groupBy(day.alias("day")).agg(*_amount_totals(value))
+    return dated.select(day.alias("day"), value.alias("value"))
+
+
+def totals_by_day(lines: DataFrame) -> DataFrame:
+    """Exact totals per order date of dated order lines."""
+    return dated_amounts(lines).groupBy("day").agg(*_amount_totals(F.col("value")))
+
+
+def amount_quantiles_by_day(lines: DataFrame, percents: dict[str, int]) -> DataFrame:
+    """Exact quantiles of the well-formed amounts of each order date: `day, orders` and one column per name."""
+    cents = dated_amounts(lines).where("value IS NOT NULL").select("day", (F.col("value") * 100).cast("decimal(38,0)").alias("cents"))
+    found = exact_quantiles(cents, "day", "cents", percents)
+    return found.select("day", F.col("rows").alias("orders"), *[(F.col(p) / 100).cast("decimal(20,2)").alias(p) for p in percents])
 
 
 # Queries over a data folder.
@@ -323,6 +348,11 @@ def order_amount_totals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_by_day(line_table(spark, data_dir, "dated_purchase_lines"))
 
 
+def exact_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and upper quantiles of the order amounts of each order date."""
+    return amount_quantiles_by_day(line_table(spark, data_dir, "dated_purchase_lines"), {"p50": 50, "p90": 90, "p99": 99})
+
+
 def order_enrichment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrichment report written to a fresh folder, read back."""
     return order_enrichment_files(

@@ -42,6 +42,17 @@ def check_output_is_not_input(df: DataFrame, destination: str, *more: DataFrame)
             raise ValueError(f"output folder {destination} holds input file {f}")
 
 
+def check_output_is_new(spark: SparkSession, destination: str) -> None:
+    """Raise FileExistsError when `destination` exists.
+
+    For jobs that never replace output: called before they write anything, a refused run leaves
+    nothing behind that would be in the way of the next one.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(destination)
+    if path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path):
+        raise FileExistsError(f"output folder {destination} exists already")
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """`df` written as Parquet to the shared scratch folder and read back.
 

@@ -9,7 +9,7 @@ from conftest import make_lines, write_table
 from pyspark.sql import functions as F
 
 from recordflow.operators import cells
-from recordflow.plans import order_jobs
+from recordflow.plans import order_jobs, sketch_jobs, sort_jobs
 from recordflow.plans.common import strict_outcome
 from recordflow.sources.sinks import check_output_is_not_input
 
@@ -92,3 +92,30 @@ def test_hot_keys_are_split_in_lookup_joins(spark, tmp_path):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+
+
+def test_a_refused_sort_leaves_nothing_behind(spark, tmp_path):
+    source = write_table(make_lines(spark, ["3", "x", "1"]), tmp_path, "numbers")
+    taken, rejects = tmp_path / "taken", str(tmp_path / "rejects")
+    taken.mkdir()
+    for job in (sort_jobs.integer_sort_files, sort_jobs.integer_bucket_sort_files, sort_jobs.pair_sort_files):
+        with pytest.raises(FileExistsError):
+            job(spark, source, str(taken), rejects=rejects)
+    rows = sort_jobs.integer_sort_files(spark, source, str(tmp_path / "free"), rejects=rejects).collect()
+    assert [(r.pos, r.value) for r in sorted(rows)] == [(1, 1), (2, 3)]
+
+
+def test_written_rows_are_numbered_where_they_are(spark, tmp_path):
+    source = write_table(make_lines(spark, [str(i) for i in range(50)]), tmp_path, "numbers")
+    numbered = sort_jobs.integer_sort_files(spark, source, str(tmp_path / "sorted"))
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+
+def test_quantiles_of_amounts_beyond_64_bit_cents(spark, tmp_path):
+    lines = [f"{i} 1 {i}00000000000000.{i % 100:02}" for i in range(1, 1000)]
+    write_table(make_lines(spark, lines), tmp_path, "purchase_lines")
+    rows = sketch_jobs.approx_order_amount_quantiles(spark, str(tmp_path)).collect()
+    for r in rows:
+        place = int(r.amount // 10**14)
+        assert f"{r.amount}" == f"{place}00000000000000.{place % 100:02}" and abs(place - 1000 * r.p) <= 10
