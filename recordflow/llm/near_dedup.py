@@ -148,7 +148,7 @@ def linked(sets: list[np.ndarray], sketches: np.ndarray, threshold: float) -> li
 
 
 def shingle_signatures(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """`id`, `n_shingles`, `set_hash` and band `keys` of each document's shingle set."""
+    """`id`, `text_hash`, `n_shingles`, `set_hash` and band `keys` of each document's shingle set."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -156,17 +156,23 @@ def shingle_signatures(docs: DataFrame, id_col: str, text_col: str, words: int)
             samples = np.stack([min_hashes(s) for s in sets]) if sets else np.empty((0, len(FACTORS)), np.uint32)
             yield pd.DataFrame({
                 "id": batch["id"],
+                "text_hash": batch["text_hash"],
                 "n_shingles": [len(s) for s in sets],
                 "set_hash": [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                 "keys": [k if len(s) else None for k, s in zip(band_keys(samples).view(np.int64), sets, strict=True)],
             })
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_of(docs[text_col]).cast("binary").alias("text"))
-    return texts.mapInPandas(sign, "id LONG, n_shingles LONG, set_hash BINARY, keys ARRAY<LONG>")
+    return texts_of(docs, id_col, text_col).mapInPandas(sign, "id LONG, text_hash LONG, n_shingles LONG, set_hash BINARY, keys ARRAY<LONG>")
+
+
+def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """`id`, `text` and `text_hash`: rows that repeat an id are told apart by their texts."""
+    text = text_of(docs[text_col])
+    return docs.select(F.col(id_col).cast("long").alias("id"), text.cast("binary").alias("text"), F.xxhash64(text).alias("text_hash"))
 
 
 def family_links(docs: DataFrame, families: DataFrame, id_col: str, text_col: str, words: int, threshold: float) -> DataFrame:
-    """Links (`left`, `right`) between the documents of each family (`node`, `component`)."""
+    """Links (`left`, `right`) between the documents of each family (`node`, `component`, and the row's `id` and `text_hash`)."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -184,9 +190,8 @@ def family_links(docs: DataFrame, families: DataFrame, id_col: str, text_col: st
 
     counts = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     members = store(families.join(counts, "component"), "families")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_of(docs[text_col]).cast("binary").alias("text"))
     described = (
-        texts.join(members, texts["id"] == members["node"]).select("node", "component", "blocks", "text")
+        texts_of(docs, id_col, text_col).join(members, ["id", "text_hash"]).select("node", "component", "blocks", "text")
         .mapInPandas(describe, "node LONG, component LONG, blocks INT, shingles BINARY, sketch BINARY")
     )
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -202,32 +207,37 @@ def near_duplicates(
 ) -> DataFrame:
     """One row per row of `docs` with its group of near-duplicates.
 
-    Columns: the id, `n_shingles` (distinct shingles of `words` words), `component_id` (the
-    smallest id that links of at least `threshold` similarity reach) and `kept` (that id is
-    the row's own). A text that is null or has no words has no shingles and no links. Ids are
-    integers; of rows that repeat an id the texts count together for its links, and a row
-    without an id is kept and has no group. Other columns are not read. An empty table gives
-    an empty result.
+    Columns: the id, `text_hash` (xxhash64 of the text), `n_shingles` (distinct shingles of
+    `words` words), `component_id` (the smallest id that links of at least `threshold`
+    similarity reach) and `kept`: one row of each group, with that id. A text that is null or has
+    no words has no shingles and no links. Ids are integers. Rows that repeat an id each count
+    by their own text. A row without an id is kept and has no group. Other columns are not
+    read. An empty table gives an empty result.
     """
-    rows = store(shingle_signatures(docs, id_col, text_col, words), "signatures")
+    # A row's number stands for it in the graph, as ids may repeat. It is stored, so it stays the same.
+    rows = shingle_signatures(docs, id_col, text_col, words).withColumn("node", F.monotonically_increasing_id())
+    rows = store(rows, "signatures")
     known = rows.where("set_hash IS NOT NULL AND id IS NOT NULL")
-    # Equal sets are one: the smallest id stands for them.
-    same = known.groupBy("set_hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
+    # Equal sets are one: the first row stands for them.
+    same = known.groupBy("set_hash").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
     same = store(same.select(F.col("set_hash").alias("same_set"), "first"), "equal-sets")
-    single = known.join(same, F.col("set_hash") == F.col("same_set"), "left").where("first IS NULL OR id = first")
+    single = known.join(same, F.col("set_hash") == F.col("same_set"), "left").where("first IS NULL OR node = first")
 
-    banded = single.select("id", F.explode("keys").alias("key"))
-    shared = banded.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last")
+    banded = single.select("node", F.explode("keys").alias("key"))
+    shared = banded.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
     shared = store(shared.select(F.col("key").alias("shared_key"), "hub"), "shared-bands")
-    ties = banded.join(shared, F.col("key") == F.col("shared_key")).select("id", "hub")
-    links = family_links(docs, components(ties), id_col, text_col, words, threshold)
-    copies = known.join(same, F.col("set_hash") == F.col("same_set")).select(F.col("id").alias("left"), F.col("first").alias("right"))
-    groups = store(components(links.unionByName(copies)), "near-duplicate-groups")
-    return rows.join(groups, F.col("id") == F.col("node"), "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"),
-        F.coalesce(F.coalesce("component", "id") == F.col("id"), F.lit(True)).alias("kept"))
+    ties = banded.join(shared, F.col("key") == F.col("shared_key")).select("node", "hub")
+    families = components(ties).join(known.select("node", "id", "text_hash"), "node")
+    links = family_links(docs, families, id_col, text_col, words, threshold)
+    copies = known.join(same, F.col("set_hash") == F.col("same_set")).select(F.col("node").alias("left"), F.col("first").alias("right"))
+    grouped = store(components(links.unionByName(copies)).join(known.select("node", "id"), "node"), "near-duplicate-groups")
+    lowest = store(grouped.groupBy("component").agg(F.min(F.struct("id", "node")).alias("lowest")), "lowest-ids")
+    groups = store(grouped.join(lowest, "component").select(F.col("node").alias("member"), "lowest"), "group-members")
+    return rows.join(groups, F.col("node") == F.col("member"), "left").select(
+        F.col("id").alias(id_col), "text_hash", "n_shingles", F.coalesce("lowest.id", "id").alias("component_id"),
+        F.coalesce(F.col("lowest.node") == F.col("node"), F.lit(True)).alias("kept"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group, by pairs of words and a similarity of 0.8."""
-    return near_duplicates(documents(spark, data_dir), words=2)
+    return near_duplicates(documents(spark, data_dir), words=2).drop("text_hash")

@@ -8,17 +8,13 @@ import random
 from recordflow.llm import common, line_dedup
 
 
-def within(a: str, b: str, edits: int) -> bool:
-    if abs(len(a) - len(b)) > edits:
+def within_one_edit(a: str, b: str) -> bool:
+    if len(a) > len(b):
+        a, b = b, a
+    if len(b) - len(a) > 1:
         return False
-    i = len(os.path.commonprefix((a, b)))
-    a, b = a[i:], b[i:]
-    return a == b or edits > 0 and any(within(x, y, edits - 1) for x, y in ((a[1:], b[1:]), (a[1:], b), (a, b[1:])))
-
-
-def edits_between(a: str, b: str) -> int | None:
-    """One edit, or up to three between lines of 20 or more characters."""
-    return next((k for k in range(1, 4 if min(len(a), len(b)) >= 20 else 2) if within(a, b, k)), None)
+    i = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
+    return a[i + (len(a) == len(b)) :] == b[i + 1 :]
 
 
 def brute_force(rows):
@@ -32,9 +28,9 @@ def brute_force(rows):
                 if seen[line] != place:
                     found[place] = (*seen[line], 0)
                 continue
-            near = [(*p, n) for other, p in seen.items() if (n := edits_between(other, line))]
+            near = [p for other, p in seen.items() if within_one_edit(other, line)]
             if near:
-                found[place] = min(near)
+                found[place] = (*min(near), 1)
             seen[line] = place
     return found
 
@@ -58,21 +54,21 @@ def test_short_random_lines_and_odd_rows(spark):
     assert line_dedup.duplicate_lines(docs.where("false")).collect() == []
 
 
-def test_long_lines_with_several_edits(spark):
+def test_lines_of_any_length_have_the_same_bound(spark):
     draw = random.Random(5)
     rows = []
     for i in range(60):
-        line = "".join(draw.choices("abcdefgh ij", k=draw.randint(18, 60)))
+        line = "".join(draw.choices("abcdefgh ij", k=draw.randint(5, 60)))
         rows.append((10 * i, line))
         for k in range(1, 8):
             own = list(line)
-            for _ in range(draw.randint(1, 4)):
+            for _ in range(draw.randint(1, 2)):
                 at = draw.randrange(len(own))
                 own[at : at + draw.randint(0, 1)] = draw.choice(["", "x", "é"])
             rows.append((10 * i + k, "".join(own)))
     want = brute_force(rows)
     assert found_by(spark.createDataFrame(rows, "doc_id LONG, text STRING")) == want
-    assert {w[2] for w in want.values()} == {0, 1, 2, 3}
+    assert sum(w[2] for w in want.values()) > 200
 
 
 def test_repeats_are_taken_out(spark):

@@ -71,13 +71,22 @@ def test_odd_rows_and_clashing_names(spark):
     rows = [(1, None, "x"), (2, " \t\n", "x"), (3, "One", "x"), (4, "one ", "x"), (5, "one two", None), (5, "one two", None),
             (None, "one two", None), (6, "long " * 200_000 + "end", None), (7, "É é", None), (8, "é é", None)]
     docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, component STRING")
-    got = sorted(near_dedup.near_duplicates(docs).collect(), key=lambda r: (r.doc_id is None, r.doc_id))
+    got = sorted(near_dedup.near_duplicates(docs).collect(), key=lambda r: (r.doc_id is None, r.doc_id, not r.kept))
     assert [(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got] == [
-        (1, 0, 1, True), (2, 0, 2, True), (3, 1, 3, True), (4, 1, 3, False), (5, 1, 5, True), (5, 1, 5, True),
+        (1, 0, 1, True), (2, 0, 2, True), (3, 1, 3, True), (4, 1, 3, False), (5, 1, 5, True), (5, 1, 5, False),
         (6, 2, 6, True), (7, 1, 7, True), (8, 1, 8, True), (None, 1, None, True)]
     assert near_dedup.near_duplicates(docs.where("false")).collect() == []
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 0, 2)])
+def test_rows_that_repeat_an_id_count_by_their_own_text(spark, order):
+    text = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(text)), (2, " ".join([*text[:-1], "x"])), (2, "a text of its own")]
+    docs = spark.createDataFrame([rows[i] for i in order], "doc_id LONG, text STRING").coalesce(1)
+    found = {(r.doc_id, r.n_shingles): (r.component_id, r.kept) for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == {(1, 56): (1, True), (2, 56): (1, False), (2, 1): (2, True)}
+
+
 def test_sketches_do_not_rule_out_similar_sets():
     draw = np.random.default_rng(1)
     most = near_dedup.most_odd_bits(0.8)

@@ -42,6 +42,15 @@ def test_filters_on_odd_rows(spark, tmp_path):
     assert all(r.kept for r in near_duplicates(once).collect())
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_a_unique_text_under_a_repeated_id_stays(spark, tmp_path, order):
+    text = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(text)), (2, " ".join([*text[:-1], "x"])), (2, "a text of its own")]
+    docs = spark.createDataFrame([rows[i] for i in order], "doc_id LONG, text STRING")
+    left = pipeline.one_of_near_duplicates(spark, docs, str(tmp_path))
+    assert {tuple(r) for r in left.collect()} == {rows[0], rows[2]}
+
+
 def test_empty_table(spark, tmp_path):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = common.documents(spark, folder).where("false")
