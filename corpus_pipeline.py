@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import documents, store
+from recordflow.llm.common import documents, store, text_of
 from recordflow.llm.decontamination import contaminated
 from recordflow.llm.language import UNDETERMINED, language_column
 from recordflow.llm.mixing import mixed_documents
@@ -40,17 +40,18 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id.
 
-    Of rows that repeat both id and text one stays. Rows without an id have no group; they
+    Of rows that repeat both id and text one stays; rows that repeat only the id are documents of their own. Rows without an id have no group; they
     only lose their exact repeats.
     """
-    dropped = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    dropped = store(dropped, "near-duplicates")
+    groups = near_duplicates(docs).groupBy(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash"))
+    dropped = store(groups.agg(F.bool_or("kept").alias("kept")).where("NOT kept").drop("kept"), "near-duplicates")
     repeats = docs.groupBy(F.col("doc_id").alias("repeated_id"), F.md5("text").alias("repeated_hash")).count()
     repeats = store(repeats.where("count > 1").drop("count"), "repeated-rows")
     again = docs["doc_id"].eqNullSafe(F.col("repeated_id")) & F.md5(docs["text"]).eqNullSafe(F.col("repeated_hash"))
     once = docs.join(repeats, again, "left_semi").dropDuplicates(["doc_id", "text"])
     rows = docs.join(repeats, again, "left_anti").unionByName(once)
-    return rows.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    own_hash = F.xxhash64(text_of("text"))
+    return rows.join(dropped, (F.col("doc_id") == F.col("dropped_id")) & (own_hash == F.col("dropped_hash")), "left_anti")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
