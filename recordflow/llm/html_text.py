@@ -12,6 +12,7 @@ the tags and class names around them.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
@@ -26,7 +27,10 @@ from recordflow.llm.common import documents, store, text_of
 # Pages of a host on which a class must occur. Fewer could share a sentence by chance.
 MIN_PAGES = 10
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>|[^<]+|<""", re.DOTALL)
+# A token of a page: a tag ends outside of quotes, or at the first `>` where quotes have no meaning.
+TOKEN, PLAIN_TOKEN = (
+    re.compile(rf"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)({attributes})>|<[!?][^>]*>|[^<]+|<", re.DOTALL)
+    for attributes in ("""(?:"[^"]*"|'[^']*'|[^>"']++)*+""", "[^>]*"))
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 # Elements without an end tag.
@@ -89,26 +93,31 @@ def article_wrappers(outer: list[int], articles: list[tuple[str, int]], blocks:
             sizes[0] += len(text) if article or not has_main else 0
         elif article and aside == articles[article - 1][1]:
             sizes[article] += len(text)
-    article, aside = min(own, key=lambda one: (len(around(one[1])), -sizes[one[0]]))
+    depth = []  # of each aside, counted from the nearest wrapper
+    for i, around_it in enumerate(outer):
+        depth.append(0 if i in wrappers else depth[around_it] + 1)
+    article, aside = min(own, key=lambda one: (depth[one[1]], -sizes[one[0]]))
     if sizes[article] > sizes[0]:
         wrappers.update(around(aside))
     return wrappers
 
 
-def read_page(html: str) -> tuple[list[str], list[tuple[str, bool]]]:
-    """The page's start tags, each with the elements around it, and its blocks of text.
+def read_page(html: str) -> tuple[list[int], list[tuple[str, bool]]]:
+    """The page's start tags, each as a hash of its name and the elements around it, and its blocks of text.
 
     Blocks in asides are left out; an element around the page's article is no aside. A block's
-    second value says whether it is in an article.
+    second value says whether it is in an article. Badly formed pages take no longer than others:
+    from a quote on that never ends, tags end at the first `>`, and after the last one all is text.
     """
-    tags: list[str] = []
+    tags: list[int] = []
     blocks: list[tuple[str, int, int]] = []  # text, article, aside
     line: list[str] = []
-    stack: list[tuple[str, int, int, str]] = []  # name, aside, article, path
+    stack: list[tuple[str, int, int, int]] = []  # name, aside, article, path
+    opened: Counter = Counter()
     # Asides and articles are numbered from 1. An aside of -1 cannot hold the page's article.
     outer, articles = [0], []
     aside = article = 0
-    path = ""
+    path = 0
 
     def end_block() -> None:
         if line:
@@ -119,16 +128,23 @@ def read_page(html: str) -> tuple[list[str], list[tuple[str, bool]]]:
     def close(name: str, within: frozenset = frozenset()) -> None:
         """Leave the innermost element of this name, unless one of `within` lies inside it."""
         nonlocal aside, article, path
+        if not opened[name]:
+            return
         for i in range(len(stack) - 1, -1, -1):
             if stack[i][0] == name:
+                opened.subtract(one[0] for one in stack[i:])
                 del stack[i:]
-                _, aside, article, path = stack[-1] if stack else ("", 0, 0, "")
+                _, aside, article, path = stack[-1] if stack else ("", 0, 0, 0)
                 return
             if stack[i][0] in within:
                 return
 
-    at = 0
-    while match := TOKEN.match(html, at):
+    at, last, token = 0, html.rfind(">"), TOKEN
+    while at <= last:
+        match = token.match(html, at)
+        if match[0] == "<" and token is TOKEN and PLAIN_TOKEN.match(html, at)[2]:
+            token = PLAIN_TOKEN
+            match = token.match(html, at)
         at = match.end()
         name = match[2]
         if name is None:
@@ -142,8 +158,9 @@ def read_page(html: str) -> tuple[list[str], list[tuple[str, bool]]]:
             close(name)
             continue
         if name in RAW:
-            end = re.compile(f"</{name}\\b[^>]*>", re.IGNORECASE).search(html, at)
-            at = end.end() if end else len(html)
+            end = re.compile(f"</{name}\\b", re.IGNORECASE).search(html, at)
+            at = html.find(">", end.end()) + 1 if end else 0
+            at = at or len(html)
             continue
         if name in VOID:
             continue
@@ -160,9 +177,12 @@ def read_page(html: str) -> tuple[list[str], list[tuple[str, bool]]]:
         if aside >= 0 and name in ("article", "main"):
             articles.append((name, aside))
             article = len(articles)
-        path = f"{path}/{name}"
+        path = (path * 0x9E3779B97F4A7C15 + zlib.crc32(name.encode("utf-8", "surrogatepass")) + 1) % 2**63
         stack.append((name, aside, article, path))
+        opened[name] += 1
         tags.append(path)
+    if aside >= 0:
+        line.append(unescape(html[at:].partition("<!--")[0]))
     end_block()
     wrappers = article_wrappers(outer, articles, blocks)
     return tags, [(text, article > 0) for text, article, aside in blocks if aside in wrappers]
@@ -193,7 +213,7 @@ def template_texts(pages: DataFrame) -> DataFrame:
                 # Near copies of a page carry the same article: they are one page.
                 page = token_key("\n".join(main_blocks(blocks)))
                 # The page as a whole is a tag too: it occurs once on each.
-                rows += [(host, page, token_key(t), True, n) for t, n in Counter(["", *tags]).items()]
+                rows += [(host, page, t, True, n) for t, n in Counter([0, *tags]).items()]
                 rows += [(host, page, token_key(t), False, n) for t, n in Counter(b for b, _ in blocks).items()]
             yield pd.DataFrame(rows, columns=["host", "page", "token", "is_tag", "n"])
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 import html
 import os
 import re
+import time
+
+import pytest
 
 from recordflow.llm import common, html_text
+from recordflow.llm.html_text import read_page
 
 
 def test_stored_pages_give_their_articles(spark):
@@ -72,3 +76,18 @@ def test_near_copies_of_a_page_are_one_page(spark):
     rows += [(200 + i, "http://mixed.example/", f"<article><p>Read us daily</p><p>story {i}</p></article>") for i in range(12)]
     got = html_text.main_texts(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()
     assert {r.text for r in got if r.page_id < 200} == {"Title first part second part"}
+
+
+@pytest.mark.parametrize("piece", [
+    "a <b ", "a <b> ", "<font>x", "</script ", "<p title='", '<a "', "<div class=ad><article>x", "<p><i>", "<div></i>", "<!-- ", "<! ", "<li><ul>", "&amp", "<script>"])
+@pytest.mark.parametrize("end", ["", ">", "'>", '">end'])
+def test_badly_formed_pages_take_time_by_their_length(piece, end):
+    """Made-up pages of 300 KB of tags that are not closed, not opened, or cut off."""
+    started = time.process_time()
+    read_page(piece * (300_000 // len(piece)) + end)
+    assert time.process_time() - started < 5
+
+
+def test_text_around_broken_tags_stays():
+    assert [b for b, _ in read_page("<p>one < two</p><p>three <b")[1]] == ["one < two", "three <b"]
+    assert [b for b, _ in read_page("<p title='x>one</p><p>two</p>")[1]] == ["one", "two"]
