@@ -170,25 +170,47 @@ def time_of(second: str) -> F.Column:
     return F.concat(day, F.lit(" "), F.concat_ws(":", part(3600, 24), part(60, 60), part(1, 60)))
 
 
-def sessions(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Requests of each client grouped into visits separated by more than `gap` seconds.
+SLOT_SCHEMA = (
+    "remote_addr STRING, slot BIGINT, first BIGINT, last BIGINT, started STRING, ended STRING, requests BIGINT, bytes BIGINT"
+)
 
-    Requests within one slot of `gap` seconds always belong together. So each client's slots
-    are summed first, on every task, and only slots are put in order: a client sending a
-    tenth of all requests has at most one row per slot there.
-    """
+
+def merge_slots(slots: DataFrame) -> DataFrame:
+    """One row per client and slot, from any number of partial ones."""
+    return slots.groupBy("remote_addr", "slot").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.min("started").alias("started"),
+        F.max("ended").alias("ended"), F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
+
+
+def session_slots(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Requests with a readable time, summed per client and slot of `gap` seconds."""
     timed = with_normalized_time(log).select("remote_addr", "body_bytes", "time_norm", second_of("time_norm").alias("at"))
     slots = timed.groupBy("remote_addr", F.floor(F.col("at") / gap).alias("slot")).agg(
         F.min("at").alias("first"), F.max("at").alias("last"), F.min("time_norm").alias("started"),
         F.max("time_norm").alias("ended"), F.count("time_norm").alias("requests"), F.sum("body_bytes").alias("bytes"))
+    return slots.where("requests > 0")
+
+
+def visits_of(slots: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Each client's slots joined into visits separated by more than `gap` seconds."""
     in_order = Window.partitionBy("remote_addr").orderBy("slot")
     opens = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True))
-    visits = slots.where("requests > 0").withColumn("opens", opens.cast("int")).withColumn("visit", F.sum("opens").over(in_order))
+    visits = slots.withColumn("opens", opens.cast("int")).withColumn("visit", F.sum("opens").over(in_order))
     return visits.groupBy("remote_addr", "visit").agg(
         F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("requests").alias("requests"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes")).drop("visit")
 
 
+def sessions(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Requests of each client grouped into visits separated by more than `gap` seconds.
+
+    Requests within one slot of `gap` seconds always belong together. So each client's slots
+    are summed first, on every task, and only slots are put in order: a client sending a
+    tenth of all requests has at most one row per slot there.
+    """
+    return visits_of(session_slots(log, gap), gap)
+
+
 def concurrent_visits(visits: DataFrame) -> DataFrame:
     """The most visits open in one second of each clock hour: `hour, peak, peak_at`."""
     open_at = visits.select(second_of("started").alias("start"), second_of("ended").alias("end"))
