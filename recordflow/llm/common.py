@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +47,13 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
+def in_parts(batches: Iterator, rows: int = 1000) -> Iterator:
+    """Arrow batches (frames or series) in smaller parts, so that what is made of one part is freed before the next."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]
+
+
 def without(df: DataFrame, names: list[str]) -> DataFrame:
     """`df` less the columns that a result is about to add under the same (case-blind) names."""
     taken = {n.lower() for n in names}

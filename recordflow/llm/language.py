@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import documents, text_of
+from recordflow.llm.common import documents, in_parts, text_of
 from recordflow.llm.hashing import piece_hashes
 
 # Label of texts without letters.
@@ -259,7 +259,7 @@ def language_column(labelled: DataFrame, text: Column, **sample) -> Column:
 
     @F.pandas_udf(RESULT)
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = label_texts(model, batch.tolist()) if model else [(UNDETERMINED, 0.0, [])] * len(batch)
             spans = [[{"lang": k, "first": i, "words": n} for k, i, n in x[2]] for x in found]
             yield pd.DataFrame({"lang": [x[0] for x in found], "score": [x[1] for x in found], "spans": spans})

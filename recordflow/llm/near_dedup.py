@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import documents, store, text_of
+from recordflow.llm.common import documents, in_parts, store, text_of
 from recordflow.llm.components import components
 from recordflow.llm.hashing import mix, piece_hashes
 
@@ -151,7 +151,7 @@ def shingle_signatures(docs: DataFrame, id_col: str, text_col: str, words: int)
     """`id`, `text_hash`, `n_shingles`, `set_hash` and band `keys` of each document's shingle set."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = list(shingle_sets(batch["text"].tolist(), words))
             samples = np.stack([min_hashes(s) for s in sets]) if sets else np.empty((0, len(FACTORS)), np.uint32)
             yield pd.DataFrame({
@@ -175,7 +175,7 @@ def family_links(docs: DataFrame, families: DataFrame, id_col: str, text_col: st
     """Links (`left`, `right`) between the documents of each family (`node`, `component`, and the row's `id` and `text_hash`)."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = list(shingle_sets(batch["text"].tolist(), words))
             yield batch.drop(columns="text").assign(
                 shingles=[s.tobytes() for s in sets], sketch=[odd_sketch(min_hashes(s)).tobytes() for s in sets])
