@@ -166,13 +166,22 @@ def shingle_signatures(docs: DataFrame, id_col: str, text_col: str, words: int)
 
 
 def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """`id`, `text` and `text_hash`: rows that repeat an id are told apart by their texts."""
+    """`id`, `text` and `text_hash` of each row."""
     text = text_of(docs[text_col])
     return docs.select(F.col(id_col).cast("long").alias("id"), text.cast("binary").alias("text"), F.xxhash64(text).alias("text_hash"))
 
 
-def family_links(docs: DataFrame, families: DataFrame, id_col: str, text_col: str, words: int, threshold: float) -> DataFrame:
-    """Links (`left`, `right`) between the documents of each family (`node`, `component`, and the row's `id` and `text_hash`)."""
+def with_nodes(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """`rows` with `node`, which stands for a document in the graph.
+
+    That is its id, or for `repeated` ids, which have several texts, a hash of id and text.
+    """
+    node = F.when(F.col("repeated_id").isNull(), F.col("id")).otherwise(F.xxhash64("id", "text_hash"))
+    return rows.join(repeated, F.col("id") == F.col("repeated_id"), "left").withColumn("node", node).drop("repeated_id")
+
+
+def family_links(texts: DataFrame, families: DataFrame, words: int, threshold: float) -> DataFrame:
+    """Links (`left`, `right`) between the documents (`node`, `text`) of each family (`node`, `component`)."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_parts(batches):
@@ -191,7 +200,7 @@ def family_links(docs: DataFrame, families: DataFrame, id_col: str, text_col: st
     counts = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     members = store(families.join(counts, "component"), "families")
     described = (
-        texts_of(docs, id_col, text_col).join(members, ["id", "text_hash"]).select("node", "component", "blocks", "text")
+        texts.join(members, "node").select("node", "component", "blocks", "text")
         .mapInPandas(describe, "node LONG, component LONG, blocks INT, shingles BINARY, sketch BINARY")
     )
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -209,16 +218,17 @@ def near_duplicates(
 
     Columns: the id, `text_hash` (xxhash64 of the text), `n_shingles` (distinct shingles of
     `words` words), `component_id` (the smallest id that links of at least `threshold`
-    similarity reach) and `kept`: one row of each group, with that id. A text that is null or has
+    similarity reach) and `kept`: one text of each group, with that id. A text that is null or has
     no words has no shingles and no links. Ids are integers. Rows that repeat an id each count
-    by their own text. A row without an id is kept and has no group. Other columns are not
+    by their own text; rows that repeat the text too have the same result. A row without an id is kept and has no group. Other columns are not
     read. An empty table gives an empty result.
     """
-    # A row's number stands for it in the graph, as ids may repeat. It is stored, so it stays the same.
-    rows = shingle_signatures(docs, id_col, text_col, words).withColumn("node", F.monotonically_increasing_id())
-    rows = store(rows, "signatures")
+    signed = store(shingle_signatures(docs, id_col, text_col, words), "signatures")
+    repeated = signed.groupBy("id").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b")).where("a <> b")
+    repeated = store(repeated.select(F.col("id").alias("repeated_id")), "repeated-ids")
+    rows = with_nodes(signed, repeated)
     known = rows.where("set_hash IS NOT NULL AND id IS NOT NULL")
-    # Equal sets are one: the first row stands for them.
+    # Equal sets are one: the smallest id stands for them.
     same = known.groupBy("set_hash").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
     same = store(same.select(F.col("set_hash").alias("same_set"), "first"), "equal-sets")
     single = known.join(same, F.col("set_hash") == F.col("same_set"), "left").where("first IS NULL OR node = first")
@@ -227,13 +237,15 @@ def near_duplicates(
     shared = banded.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
     shared = store(shared.select(F.col("key").alias("shared_key"), "hub"), "shared-bands")
     ties = banded.join(shared, F.col("key") == F.col("shared_key")).select("node", "hub")
-    families = components(ties).join(known.select("node", "id", "text_hash"), "node")
-    links = family_links(docs, families, id_col, text_col, words, threshold)
+    texts = with_nodes(texts_of(docs, id_col, text_col), repeated)
+    links = family_links(texts, components(ties), words, threshold)
     copies = known.join(same, F.col("set_hash") == F.col("same_set")).select(F.col("node").alias("left"), F.col("first").alias("right"))
-    grouped = store(components(links.unionByName(copies)).join(known.select("node", "id"), "node"), "near-duplicate-groups")
-    lowest = store(grouped.groupBy("component").agg(F.min(F.struct("id", "node")).alias("lowest")), "lowest-ids")
-    groups = store(grouped.join(lowest, "component").select(F.col("node").alias("member"), "lowest"), "group-members")
-    return rows.join(groups, F.col("node") == F.col("member"), "left").select(
+    groups = store(components(links.unionByName(copies)), "near-duplicate-groups")
+    grouped = rows.join(groups.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left")
+    # A repeated id has several nodes, of which one stays.
+    lowest = grouped.where("component IS NOT NULL").groupBy(F.col("component").alias("of")).agg(F.min(F.struct("id", "node")).alias("lowest"))
+    lowest = store(lowest, "lowest-ids")
+    return grouped.join(lowest, F.col("component") == F.col("of"), "left").select(
         F.col("id").alias(id_col), "text_hash", "n_shingles", F.coalesce("lowest.id", "id").alias("component_id"),
         F.coalesce(F.col("lowest.node") == F.col("node"), F.lit(True)).alias("kept"))
 
