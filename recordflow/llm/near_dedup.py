@@ -241,13 +241,15 @@ def near_duplicates(
     links = family_links(texts, components(ties), words, threshold)
     copies = known.join(same, F.col("set_hash") == F.col("same_set")).select(F.col("node").alias("left"), F.col("first").alias("right"))
     groups = store(components(links.unionByName(copies)), "near-duplicate-groups")
-    grouped = rows.join(groups.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left")
-    # A repeated id has several nodes, of which one stays.
-    lowest = grouped.where("component IS NOT NULL").groupBy(F.col("component").alias("of")).agg(F.min(F.struct("id", "node")).alias("lowest"))
-    lowest = store(lowest, "lowest-ids")
-    return grouped.join(lowest, F.col("component") == F.col("of"), "left").select(
-        F.col("id").alias(id_col), "text_hash", "n_shingles", F.coalesce("lowest.id", "id").alias("component_id"),
-        F.coalesce(F.col("lowest.node") == F.col("node"), F.lit(True)).alias("kept"))
+    # Of each group the smallest id stays. Only nodes of repeated ids have to look theirs up.
+    hashed = signed.join(repeated, F.col("id") == F.col("repeated_id")).select(F.xxhash64("id", "text_hash").alias("hashed"), "id").distinct()
+    own = groups.join(store(hashed, "hashed-nodes"), F.col("node") == F.col("hashed"), "left").withColumn("id", F.coalesce("id", "node"))
+    lowest = store(own.groupBy(F.col("component").alias("of")).agg(F.min(F.struct("id", "node")).alias("lowest")), "lowest-ids")
+    members = store(groups.join(lowest, F.col("component") == F.col("of")).select(
+        F.col("node").alias("member"), F.col("lowest.id").alias("low_id"), F.col("lowest.node").alias("low_node")), "group-members")
+    return rows.join(members, F.col("node") == F.col("member"), "left").select(
+        F.col("id").alias(id_col), "text_hash", "n_shingles", F.coalesce("low_id", "id").alias("component_id"),
+        F.coalesce(F.col("low_node") == F.col("node"), F.lit(True)).alias("kept"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
