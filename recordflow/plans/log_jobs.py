@@ -18,6 +18,7 @@ from recordflow.functions.logtime import (
 )
 from recordflow.operators.intervals import most_open
 from recordflow.operators.links import link_rank
+from recordflow.operators.routes import frequent_routes
 from recordflow.operators.sketches import approx_distinct_by
 from recordflow.operators.words import top_k
 from recordflow.plans.common import table, table_path
@@ -75,18 +76,25 @@ FROM normalized WHERE time_norm IS NOT NULL GROUP BY 1, 2
 # Seconds of silence after which a client's next request starts a new session.
 SESSION_GAP = 1800
 
-LOG_SESSIONS_SQL = f"""
-WITH {NORMALIZED_SQL},
-r AS (SELECT remote_addr, time_norm, body_bytes, epoch(CAST(time_norm AS TIMESTAMP)) AS second
+# Every request with a readable time and the number of its client's session.
+_SESSION_REQUESTS_SQL = f"""
+{NORMALIZED_SQL},
+r AS (SELECT log_id, remote_addr, request, time_norm, body_bytes, epoch(CAST(time_norm AS TIMESTAMP)) AS second
       FROM normalized WHERE time_norm IS NOT NULL),
 g AS (SELECT *, CASE WHEN second - lag(second) OVER (PARTITION BY remote_addr ORDER BY second) <= {SESSION_GAP}
                 THEN 0 ELSE 1 END AS opens FROM r),
 s AS (SELECT *, sum(opens) OVER (PARTITION BY remote_addr ORDER BY second) AS session FROM g)
+"""
+
+LOG_SESSIONS_SQL = f"""
+WITH {_SESSION_REQUESTS_SQL}
 SELECT remote_addr, min(time_norm) AS started, max(time_norm) AS ended, count(*) AS requests,
        CAST(coalesce(sum(body_bytes), 0) AS BIGINT) AS bytes
 FROM s GROUP BY remote_addr, session
 """
 
+VISIT_REQUESTS_SQL = f"WITH {_SESSION_REQUESTS_SQL} SELECT remote_addr, session, request FROM s ORDER BY time_norm, log_id"
+
 LOG_CONCURRENT_VISITS_SQL = f"""
 WITH visits AS ({LOG_SESSIONS_SQL}),
 v AS (SELECT CAST(started AS TIMESTAMP) AS s, CAST(ended AS TIMESTAMP) AS e FROM visits),
@@ -191,12 +199,16 @@ def session_slots(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     return slots.where("requests > 0")
 
 
-def visits_of(slots: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Each client's slots joined into visits separated by more than `gap` seconds."""
+def numbered_visits(slots: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Each client's slots with `visit`, the number of the visit that they belong to."""
     in_order = Window.partitionBy("remote_addr").orderBy("slot")
     opens = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True))
-    visits = slots.withColumn("opens", opens.cast("int")).withColumn("visit", F.sum("opens").over(in_order))
-    return visits.groupBy("remote_addr", "visit").agg(
+    return slots.withColumn("opens", opens.cast("int")).withColumn("visit", F.sum("opens").over(in_order))
+
+
+def visits_of(slots: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Each client's slots joined into visits separated by more than `gap` seconds."""
+    return numbered_visits(slots, gap).groupBy("remote_addr", "visit").agg(
         F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("requests").alias("requests"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes")).drop("visit")
 
@@ -246,6 +258,27 @@ def page_rank(log: DataFrame, site: str) -> DataFrame:
     return pages.join(link_rank(pages, numbered), "id").select("page", "clicks", "score")
 
 
+def visit_pages(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """The pages of each visit in order: `visit, place, page`; requests without a page are passed over.
+
+    Requests are put in order within a slot of `gap` seconds only, and slots within their visit,
+    so a client with a tenth of all requests is spread over many tasks.
+    """
+    page = request_path()
+    timed = with_normalized_time(log).where((page != "") & F.col("time_norm").isNotNull())
+    slot = F.floor(second_of("time_norm") / gap).alias("slot")
+    pages = written(timed.select("remote_addr", slot, "time_norm", "log_id", page.alias("page")), "page-requests")
+    held = pages.groupBy("remote_addr", "slot").agg(F.count(F.lit(1)).alias("pages"))
+    visits = numbered_visits(session_slots(log, gap), gap).join(held, ["remote_addr", "slot"])
+    earlier = Window.partitionBy("remote_addr", "visit").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    starts = written(visits.select(
+        "remote_addr", "slot", F.concat_ws(" ", "remote_addr", "visit").alias("visit"),
+        F.coalesce(F.sum("pages").over(earlier), F.lit(0)).alias("before")), "visit-slots")
+    inside = Window.partitionBy("remote_addr", "slot").orderBy("time_norm", "log_id")
+    placed = pages.withColumn("inside", F.row_number().over(inside))
+    return placed.join(starts, ["remote_addr", "slot"]).select("visit", (F.col("before") + F.col("inside")).alias("place"), "page")
+
+
 # Queries over a data folder.
 
 
@@ -335,6 +368,11 @@ def log_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_rank(_log(spark, data_dir), SITE)
 
 
+def log_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page sequences that at least one in a hundred visits share, to see how visitors move through the site."""
+    return frequent_routes(written(visit_pages(_log(spark, data_dir)), "visit-pages"))
+
+
 def log_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most requested paths (query strings removed) with requests and bytes.
 

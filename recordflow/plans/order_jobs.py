@@ -125,7 +125,8 @@ FROM amounts GROUP BY cust_id
 DATED_AMOUNTS_SQL = f"""
 {ORDERS_SQL.replace("purchase_lines", "dated_purchase_lines").replace("f[3] AS amount", "f[3] AS amount, f[4] AS order_date")},
 amounts AS (
-  SELECT CASE WHEN regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND left(order_date, 4) <> '0000'
+  SELECT line_id, order_id, cust_id,
+         CASE WHEN regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND left(order_date, 4) <> '0000'
               THEN TRY_CAST(order_date AS DATE) END AS day,
          CASE WHEN regexp_full_match(amount, '-?[0-9]{{1,18}}([.][0-9]{{1,2}})?') THEN CAST(amount AS DECIMAL(38, 2)) END AS value
   FROM orders)
@@ -241,13 +242,25 @@ def customer_order_totals_of(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("cust_id").agg(F.first("name").alias("name"), *_amount_totals(money_or_null("amount")))
 
 
-def dated_amounts(lines: DataFrame) -> DataFrame:
-    """`day, value` of valid dated order lines: null where it is no real day, or no well-formed amount."""
+def amount_of_order() -> F.Column:
+    """The exact amount of an order record, null if it is malformed."""
+    return F.when(F.col("amount").rlike(r"\A-?[0-9]{1,18}(\.[0-9]{1,2})?\z"), F.col("amount").try_cast("decimal(20,2)"))
+
+
+def dated_orders(lines: DataFrame) -> DataFrame:
+    """`line_id, order_id, cust_id, day, value` of valid dated order lines.
+
+    `day` is null where the date is no real day, and `value` where the amount is malformed.
+    """
     dated = R.valid_records(lines, R.DATED_ORDER)
     written_date = F.col("order_date").rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     day = F.when(written_date, F.col("order_date").try_cast("date"))
-    value = F.when(F.col("amount").rlike(r"\A-?[0-9]{1,18}(\.[0-9]{1,2})?\z"), F.col("amount").try_cast("decimal(20,2)"))
-    return dated.select(day.alias("day"), value.alias("value"))
+    return dated.select("line_id", "order_id", "cust_id", day.alias("day"), amount_of_order().alias("value"))
+
+
+def dated_amounts(lines: DataFrame) -> DataFrame:
+    """`day, value` of valid dated order lines."""
+    return dated_orders(lines).select("day", "value")
 
 
 def totals_by_day(lines: DataFrame) -> DataFrame:

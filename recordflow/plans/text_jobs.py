@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordflow.functions.fields import tokens
 from recordflow.operators import words as W
+from recordflow.operators.phrases import collocations, find_phrases, write_phrase_index
 from recordflow.plans.common import line_table
 from recordflow.session import new_scratch_dir
 from recordflow.sources.lines import read_line_files, read_text_lines
@@ -50,6 +52,28 @@ SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY weight DESC, wor
 FROM w QUALIFY row_number() OVER (PARTITION BY path ORDER BY weight DESC, word) <= 10
 """
 
+PHRASE_SEARCH_SQL = f"""
+WITH t AS ({TOKENS_SQL}),
+p AS (SELECT DISTINCT array_to_string(toks, ' ') AS phrase FROM t WHERE len(toks) BETWEEN 2 AND 5 AND NOT list_contains(toks, '')),
+s AS (SELECT line_id, path, toks, unnest(range(1, len(toks) + 1)) AS i FROM t),
+r AS (SELECT line_id, path, array_to_string(toks[i:i + n - 1], ' ') AS phrase FROM s, range(2, 6) lengths(n) WHERE i + n - 1 <= len(toks))
+SELECT phrase, line_id, path, count(*) AS hits FROM r JOIN p USING (phrase) GROUP BY phrase, line_id, path
+"""
+
+WORD_COLLOCATIONS_SQL = f"""
+WITH t AS ({TOKENS_SQL}),
+s AS (SELECT toks, unnest(range(1, len(toks))) AS i FROM t),
+p AS (SELECT toks[i] AS a, toks[i + 1] AS b FROM s WHERE toks[i] <> '' AND toks[i + 1] <> ''),
+c AS (SELECT a, b, count(*) AS n FROM p GROUP BY a, b),
+m AS (SELECT a, b, n, sum(n) OVER (PARTITION BY a) AS r, sum(n) OVER (PARTITION BY b) AS k, sum(n) OVER () AS total FROM c),
+cells AS (SELECT a, b, n, r * k / total AS chance, unnest([
+            {{'o': n, 'e': r * k / total}}, {{'o': r - n, 'e': r * (total - k) / total}},
+            {{'o': k - n, 'e': (total - r) * k / total}}, {{'o': total - r - k + n, 'e': (total - r) * (total - k) / total}}]) AS cell
+          FROM m WHERE n >= 5)
+SELECT a AS first_word, b AS second_word, n AS count, 2 * sum(CASE WHEN cell.o > 0 THEN cell.o * ln(cell.o / cell.e) ELSE 0 END) AS score
+FROM cells WHERE n > chance GROUP BY a, b, n HAVING score >= 10.83
+"""
+
 TOP_WORDS_SQL = f"""
 WITH c AS ({WORD_COUNT_SQL})
 SELECT CAST(row_number() OVER (ORDER BY count DESC, word ASC) AS INTEGER) AS rank, word, count
@@ -173,3 +197,19 @@ def keywords(lines: DataFrame, k: int = 10) -> DataFrame:
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that best tell each text file from the others."""
     return keywords(line_table(spark, data_dir, "text_lines"))
+
+
+def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that holds one of the phrases that users look up, from a stored index of the corpus.
+
+    The phrases are the corpus' own short lines: those of two to five words.
+    """
+    lines, index = line_table(spark, data_dir, "text_lines"), new_scratch_dir(spark, "phrase-index")
+    write_phrase_index(lines, index, reach=5)
+    short = lines.select(tokens("line").alias("words")).where(F.size("words").between(2, 5) & ~F.array_contains("words", ""))
+    return find_phrases(spark, index, short.select(F.array_join("words", " ").alias("phrase")))
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring words that occur together far more often than chance: fixed expressions and names."""
+    return collocations(line_table(spark, data_dir, "text_lines"))
