@@ -50,8 +50,8 @@ def test_similar_names_of_all_lengths(spark):
                     changed[at:at + draw.randint(0, 1)] = draw.choice(["", "b", "Z"])
                 names.append("".join(changed))
     rows = similar_names(spark.createDataFrame([(n,) for n in names], "name STRING")).collect()
-    assert {(r.name_a, r.name_b): (r.distance, r.rows_a, r.rows_b) for r in rows} == near_pairs(names)
-    assert len(rows) == len(near_pairs(names))
+    want = near_pairs(names)
+    assert {(r.name_a, r.name_b): (r.distance, r.rows_a, r.rows_b) for r in rows} == want and len(rows) == len(want)
 
 
 def test_similar_customer_names(spark):
