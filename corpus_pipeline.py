@@ -17,6 +17,7 @@ from recordflow.llm.language import UNDETERMINED, language_column
 from recordflow.llm.mixing import mixed_documents
 from recordflow.llm.near_dedup import near_duplicates
 from recordflow.llm.sharding import place_in_shards
+from recordflow.operators.key_filter import with_possible_match
 
 # A text mostly in one of the known languages has a higher share of its words in it.
 LEAST_LANGUAGE_SCORE = 0.5
@@ -50,8 +51,11 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     again = docs["doc_id"].eqNullSafe(F.col("repeated_id")) & F.md5(docs["text"]).eqNullSafe(F.col("repeated_hash"))
     once = docs.join(repeats, again, "left_semi").dropDuplicates(["doc_id", "text"])
     rows = docs.join(repeats, again, "left_anti").unionByName(once)
-    own_hash = F.xxhash64(text_of("text"))
-    return rows.join(dropped, (F.col("doc_id") == F.col("dropped_id")) & (own_hash == F.col("dropped_hash")), "left_anti")
+    # Only documents whose text may be a dropped one are shuffled to meet the dropped ones.
+    rows = with_possible_match(rows.withColumn("own_hash", F.xxhash64(text_of("text"))), "own_hash", dropped, "dropped_hash")
+    same = (F.col("doc_id") == F.col("dropped_id")) & (F.col("own_hash") == F.col("dropped_hash"))
+    left = rows.where("possible_match").join(dropped, same, "left_anti")
+    return rows.where("NOT possible_match").unionByName(left).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.fields import tokens
+from recordflow.operators.key_filter import with_possible_match
 from recordflow.sources.sinks import check_output_is_not_input, written
 
-# The largest filter of phrases, 32 MB, and the 64-bit words in each of its rows.
-FILTER_BITS, SLOT_WORDS = 2**28, 16
 # Tasks that share the lines of one phrase.
 LINE_PARTS = 8
 
@@ -30,32 +29,6 @@ def write_phrase_index(lines: DataFrame, destination: str, reach: int = 5) -> No
     index.write.option("parquet.bloom.filter.enabled#word", "true").option("compression", "zstd").parquet(destination)
 
 
-def may_be_wanted(runs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of `runs` whose `phrase` may be in `wanted`: all that are, and a few in a hundred of the others.
-
-    A Bloom filter of the wanted phrases goes to every task, so most runs of words are dropped
-    where they are read. It has 16 bits for each phrase, and `FILTER_BITS` at most; with more
-    phrases than that allows for, it only lets more of the others pass.
-    """
-    slots = min(FILTER_BITS, max(1, 16 * wanted.count())) // (64 * SLOT_WORDS) + 1
-
-    def hashed(rows: DataFrame) -> DataFrame:
-        def bits(start: int) -> Column:
-            return F.shiftrightunsigned("hash", start).bitwiseAND(F.lit(63)).cast("int")
-
-        one = F.lit(1).cast("long")
-        first, second, third = (F.call_function("shiftleft", one, bits(start)) for start in (40, 46, 52))
-        return rows.withColumn("hash", F.xxhash64("phrase")).withColumns({
-            "slot": F.pmod("hash", F.lit(slots)), "place": F.shiftrightunsigned("hash", 58) % SLOT_WORDS,
-            "mask": first.bitwiseOR(second).bitwiseOR(third)})
-
-    words = [F.coalesce(F.bit_or(F.when(F.col("place") == i, F.col("mask"))), F.lit(0).cast("long")) for i in range(SLOT_WORDS)]
-    known = hashed(wanted).groupBy(F.col("slot").alias("known_slot")).agg(F.array(*words).alias("known"))
-    passes = F.get("known", F.col("place").cast("int")).bitwiseAND(F.col("mask")) == F.col("mask")
-    same = (F.col("slot") == F.col("known_slot")) & passes
-    return hashed(runs).join(F.broadcast(known), same).select(*runs.columns)
-
-
 def find_phrases(spark: SparkSession, index: str, phrases: DataFrame) -> DataFrame:
     """`phrase, line_id, path, hits` for every line of a stored index that holds one of `phrases`.
 
@@ -74,7 +47,8 @@ def find_phrases(spark: SparkSession, index: str, phrases: DataFrame) -> DataFra
     # tasks; the count then finds the rows of a line in one place already.
     part = F.pmod(F.xxhash64("line_id", "path"), F.lit(LINE_PARTS)).cast("int")
     everywhere = wanted.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(LINE_PARTS - 1))))
-    found = may_be_wanted(runs, wanted).withColumn("part", part).join(everywhere, ["phrase", "part"])
+    likely = with_possible_match(runs, "phrase", wanted, "phrase").where("possible_match").drop("possible_match")
+    found = likely.withColumn("part", part).join(everywhere, ["phrase", "part"])
     return found.groupBy("phrase", "part", "line_id", "path").agg(F.count(F.lit(1)).alias("hits")).drop("part")
 
 

@@ -57,3 +57,14 @@ def test_empty_table(spark, tmp_path):
     for _, function in pipeline.STAGES:
         docs = function(spark, docs, folder)
     assert docs.collect() == []
+
+
+def test_texts_that_stay_do_not_meet_the_dropped_ones(spark, tmp_path):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "a text of its own")], "doc_id LONG, text STRING")
+    left = pipeline.one_of_near_duplicates(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in left.collect()} == {1, 3}
+    node = left._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() == "Project":
+        node = node.children().apply(0)
+    assert node.nodeName() == "Union" and "= dropped_id" not in node.children().apply(0).toString()

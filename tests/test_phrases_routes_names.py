@@ -6,7 +6,7 @@ import random
 
 from conftest import data_dir, make_lines
 from oracle import duck_rows
-from recordflow.operators import phrases as phrase_search
+from recordflow.operators import key_filter
 from recordflow.operators.phrases import collocations, find_phrases, write_phrase_index
 from recordflow.operators.routes import frequent_routes
 from recordflow.operators.similar import similar_names
@@ -107,9 +107,9 @@ def test_phrases_and_their_places(spark, tmp_path):
 def test_runs_that_are_no_phrase_are_dropped_before_the_shuffle(spark, tmp_path, monkeypatch):
     runs = spark.range(50_000).selectExpr("id", "concat('word ', id) AS phrase")
     wanted = runs.where("id % 50 = 7").select("phrase")
-    left = {r.id for r in phrase_search.may_be_wanted(runs, wanted).collect()}
+    left = {r.id for r in key_filter.with_possible_match(runs, "phrase", wanted, "phrase").where("possible_match").collect()}
     assert left >= set(range(7, 50_000, 50)) and len(left) < 3_500
-    monkeypatch.setattr(phrase_search, "FILTER_BITS", 64)  # with far too small a filter the result is the same
+    monkeypatch.setattr(key_filter, "FILTER_BITS", 64)  # with far too small a filter the result is the same
     write_phrase_index(runs.selectExpr("id AS line_id", "'f.txt' AS path", "phrase AS line"), f"{tmp_path}/index")
     found = find_phrases(spark, f"{tmp_path}/index", wanted).collect()
     assert sorted((r.line_id, r.phrase, r.hits) for r in found) == [(i, f"word {i}", 1) for i in range(7, 50_000, 50)]
